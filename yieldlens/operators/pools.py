@@ -67,11 +67,13 @@ def keep_stable_pools(rows: DataFrame, symbols=STABLE_SYMBOLS, min_tvl: float =
     return rows.where(is_stable_pool(symbols, min_tvl))
 
 
-def staged_pool_columns(kept: DataFrame) -> DataFrame:
+def staged_pool_columns(kept: DataFrame, column_limits: bool = True) -> DataFrame:
     """Project kept listing rows into staging form, with a list of violations.
 
     tvl is rounded to a whole number, yields to five decimals (half away from
-    zero); a missing yield component is written as -1.
+    zero); a missing yield component is written as -1.  A yield that does not
+    fit numeric(8,5) always violates; ``column_limits`` adds the staging
+    table's text lengths and non-null rules.
     """
     def yield_or_marker(c: str) -> Column:
         return F.when(F.col(c).isNull(), F.lit(-1.0)).otherwise(F.col(c))
@@ -86,10 +88,13 @@ def staged_pool_columns(kept: DataFrame) -> DataFrame:
         yield_or_marker("apyBase").alias("_base"), yield_or_marker("apyReward").alias("_reward"),
         F.col("apy").alias("_apy"),
     )
-    checks = [(name, "too_long", F.length(name) > limit) for name, limit in POOL_LIMITS.items()]
-    checks += [(name, "null", F.col(name).isNull()) for name in ("chain", "project", "symbol", "pool_id")]
-    checks.append(("tvlusd", "null", F.col("tvlusd").isNull()))
+    checks = []
+    if column_limits:
+        checks += [(name, "too_long", F.length(name) > limit) for name, limit in POOL_LIMITS.items()]
+        checks += [(name, "null", F.col(name).isNull()) for name in ("chain", "project", "symbol", "pool_id")]
+        checks.append(("tvlusd", "null", F.col("tvlusd").isNull()))
     for name, raw in (("apy", "_apy"), ("apybase", "_base"), ("apyreward", "_reward")):
-        checks.append((name, "null", F.col(raw).isNull()))
+        if column_limits:
+            checks.append((name, "null", F.col(raw).isNull()))
         checks.append((name, "out_of_range", F.col(raw).isNotNull() & ~apy_in_range(raw)))
     return violations(staged, checks).drop("_base", "_reward", "_apy")

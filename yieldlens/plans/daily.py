@@ -41,10 +41,13 @@ def load_staging(landing: Landing, wh: Warehouse, day: dt.date,
     """
     staging.check_listing_day(landing, day)
     staged = staging.stage_day(landing, day, load_ts)
-    wh.append("stg", "pools", staged.pools)
-    wh.append("stg", "pool_history", staged.history)
-    wh.append("stg", "reward_tokens", staged.tokens)
-    wh.append("audit", "rejected_rows", staged.rejects.withColumn("run_date", F.lit(day)))
+    try:
+        wh.append("stg", "pools", staged.pools)
+        wh.append("stg", "pool_history", staged.history)
+        wh.append("stg", "reward_tokens", staged.tokens)
+        wh.append("audit", "rejected_rows", staged.rejects.withColumn("run_date", F.lit(day)))
+    finally:
+        staged.release()
     return staged
 
 

@@ -56,8 +56,8 @@ def _single_listing_per_day(kept: DataFrame) -> DataFrame:
     return last_per_key(kept, ["pool", "run_date"], ["fetched_at"])
 
 
-def staged_pool_candidates(kept: DataFrame) -> DataFrame:
-    return pools.staged_pool_columns(_single_listing_per_day(kept))
+def staged_pool_candidates(kept: DataFrame, column_limits: bool = True) -> DataFrame:
+    return pools.staged_pool_columns(_single_listing_per_day(kept), column_limits)
 
 
 # -- history ---------------------------------------------------------------
@@ -96,16 +96,23 @@ class StagedDay:
     history: DataFrame
     tokens: DataFrame
     rejects: DataFrame
+    cached: tuple = ()
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
 
 
 def stage_day(landing: Landing, day: dt.date, load_ts: dt.datetime | None = None) -> StagedDay:
     """Plans for one day's staging rows; rows over column limits are quarantined."""
     load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
     kept = kept_pools_of_day(landing, day)
-    pool_rows = staged_pool_candidates(kept)
+    # Each candidate set feeds both its staging table and the quarantine, so
+    # it is computed once and kept in executor memory (spilling to disk).
+    pool_rows = staged_pool_candidates(kept).persist()
     docs = pools.rows_of_day(readable_documents(landing), day).withColumn("run_date", F.to_date("fetched_at"))
-    token_rows = staged_token_candidates(kept, landing, docs)
-    history_rows = staged_history_candidates(landing, day)
+    token_rows = staged_token_candidates(kept, landing, docs).persist()
+    history_rows = staged_history_candidates(landing, day).persist()
     staged_pools = valid_rows(pool_rows).select(
         F.lit(load_ts).cast("timestamp_ntz").alias("ts"), "chain", "project", "symbol", "tvlusd",
         "apybase", "apyreward", "apy", "rewardtokens", "pool_id")
@@ -118,12 +125,18 @@ def stage_day(landing: Landing, day: dt.date, load_ts: dt.datetime | None = None
         history=valid_rows(history_rows),
         tokens=valid_rows(token_rows).drop("run_date"),
         rejects=rejects,
+        cached=(pool_rows, token_rows, history_rows),
     )
 
 
-def staged_pools_all_days(landing: Landing, skip_failed_days: bool = True) -> DataFrame:
-    """Valid staged pool rows of every run day, keyed by (pool_id, run_date)."""
-    return valid_rows(staged_pool_candidates(kept_pools_all_days(landing, skip_failed_days)))
+def staged_pools_all_days(landing: Landing, skip_failed_days: bool = True,
+                          column_limits: bool = False) -> DataFrame:
+    """Staged pool rows of every run day, keyed by (pool_id, run_date).
+
+    Rows whose yields do not fit the yield type are left out; with
+    ``column_limits`` the staging table's other limits apply too.
+    """
+    return valid_rows(staged_pool_candidates(kept_pools_all_days(landing, skip_failed_days), column_limits))
 
 
 def staged_tokens_all_days(landing: Landing) -> DataFrame:

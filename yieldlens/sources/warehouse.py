@@ -77,6 +77,9 @@ EXTRA_TABLES: dict[tuple[str, str], StructType] = {
     ("audit", "rejected_rows"): _schema(("run_date", DateType()), ("table_name", StringType()),
                                         ("ref", StringType()), ("column_name", StringType()),
                                         ("reason", StringType())),
+    ("dds", "pool_daily_history"): _schema(("pool_id", StringType()), ("date_", DateType()),
+                                           ("tvlusd", LongType()), ("apy", APY), ("apybase", APY),
+                                           ("apyreward", APY)),
     ("audit", "run_log"): _schema(("run_date", DateType()), ("finished_at", TimestampNTZType())),
 }
 
@@ -103,22 +106,34 @@ class Warehouse:
     def schema(self, layer: str, name: str) -> StructType:
         return TABLES.get((layer, name)) or EXTRA_TABLES[(layer, name)]
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
     def exists(self, layer: str, name: str) -> bool:
         path = self.path(layer, name)
         local = _local_path(path)
         if local is not None:
             return os.path.isdir(local)
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, hpath = self._fs(path)
         return fs.exists(hpath)
 
     def create_table(self, layer: str, name: str) -> bool:
-        """Create an empty typed table unless it exists; rows are never touched."""
+        """Create an empty table folder unless it exists; rows are never touched.
+
+        A table's schema is declared in code and applied on every read, so an
+        empty table is just its folder and creating one runs no Spark job.
+        """
         if self.exists(layer, name):
             return False
-        empty = self.spark.createDataFrame([], self.schema(layer, name))
-        self._writer(empty, layer, name, "errorifexists")
+        path = self.path(layer, name)
+        local = _local_path(path)
+        if local is not None:
+            os.makedirs(local, exist_ok=True)
+        else:
+            fs, hpath = self._fs(path)
+            fs.mkdirs(hpath)
         return True
 
     def create_layers(self, with_marts: bool = False) -> list[str]:
@@ -134,7 +149,8 @@ class Warehouse:
         schema = self.schema(layer, name)
         if not self.exists(layer, name):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(self.path(layer, name))
+        df = self.spark.read.schema(schema).option("basePath", self.path(layer, name)) \
+            .parquet(self.path(layer, name))
         return df.select(*schema.fieldNames())
 
     def _writer(self, df: DataFrame, layer: str, name: str, mode: str) -> None:
