@@ -122,8 +122,8 @@ def token_cluster_assignments_learned(spark: SparkSession, landing_dir: str) ->
         order = "mean" if f == scoring.MCAP_FEATURE else "abs_mean"
         ratings = kmeans.rating_order(cs, order)
         part = feats.where(F.col("feature") == f).select(
-            *SNAPSHOT_KEYS, "feature", kmeans.nearest_centre(F.col("x"), [c.centre for c in cs]).alias("cluster"),
-            kmeans.rating_of(F.col("x"), cs, ratings).alias("rating"))
+            *SNAPSHOT_KEYS, "feature", kmeans.nearest_centre("x", [c.centre for c in cs]).alias("cluster"),
+            kmeans.rating_of("x", cs, ratings).alias("rating"))
         out = part if out is None else out.unionByName(part)
     return out.withColumn("cluster", F.col("cluster").cast("int"))
 

@@ -122,24 +122,35 @@ class Fit:
     def centres(self, feature: str) -> list:
         return [c.centre for c in self.clusters[feature]]
 
-    def cluster_of(self, v: Column, feature: str) -> Column:
-        return nearest_centre(v, self.centres(feature))
+    def cluster_of(self, value_sql: str, feature: str) -> Column:
+        return nearest_centre(value_sql, self.centres(feature))
 
 
-def nearest_centre(v: Column, centres: Sequence) -> Column:
-    """1-based index of the nearest of the ascending centres; ties go lower."""
-    idx = F.lit(1)
-    for a, b in zip(centres, centres[1:]):
-        idx = idx + F.when(F.lit(2) * v > F.lit(a + b), 1).otherwise(0)
-    return idx
+def _literal(x) -> str:
+    """An exact SQL literal: whole numbers as bigint, others as a double parsed from text."""
+    if isinstance(x, int):
+        return f"{x}L"
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
 
 
-def _cluster_column(value: Column, centres: dict[str, list]) -> Column:
-    expr = None
-    for f, cs in centres.items():
-        branch = nearest_centre(value, cs)
-        expr = F.when(F.col("feature") == f, branch) if expr is None else expr.when(F.col("feature") == f, branch)
-    return expr
+def nearest_centre_sql(value_sql: str, centres: Sequence) -> str:
+    """SQL for the 1-based index of the nearest ascending centre; ties go lower."""
+    terms = [f"CAST(2 * ({value_sql}) > {_literal(a + b)} AS INT)" for a, b in zip(centres, centres[1:])]
+    return " + ".join(["1", *terms])
+
+
+def nearest_centre(value_sql: str, centres: Sequence) -> Column:
+    """1-based index of the nearest of the ascending centres, as one expression.
+
+    The expression is built as SQL text so a round costs one parse rather
+    than a call per boundary; values are compared exactly with the literals.
+    """
+    return F.expr(nearest_centre_sql(value_sql, centres))
+
+
+def _cluster_column(value_sql: str, centres: dict[str, list]) -> Column:
+    branches = " ".join(f"WHEN '{f}' THEN {nearest_centre_sql(value_sql, cs)}" for f, cs in centres.items())
+    return F.expr(f"CASE feature {branches} END")
 
 
 def floor_mean(vsum: Decimal, members: int) -> int:
@@ -180,7 +191,7 @@ def lloyd(distinct: DataFrame, value: str, centres: dict[str, list],
 
 
 def _round_stats(distinct, value, centres, sum_type, with_raw):
-    cluster = _cluster_column(F.col(value), centres)
+    cluster = _cluster_column(f"`{value}`", centres)
     aggs = [F.sum(F.col(value).cast(sum_type) * F.col("cnt")).alias("vsum"),
             F.sum("cnt").alias("members")]
     if with_raw:
@@ -223,8 +234,9 @@ def rating_order(clusters: Iterable[Cluster], by: str) -> dict[int, int]:
     return {c.number: i for i, c in enumerate(sorted(filled, key=key), start=1)}
 
 
-def rating_of(v: Column, clusters: Sequence[Cluster], ratings: dict[int, int]) -> Column:
+def rating_of(value_sql: str, clusters: Sequence[Cluster], ratings: dict[int, int]) -> Column:
     """Rating of the cluster a value joins, as one JVM-side expression."""
-    idx = nearest_centre(v, [c.centre for c in clusters])
-    table = F.array(*[F.lit(ratings.get(c.number)).cast("smallint") for c in clusters])
-    return F.element_at(table, idx)
+    idx = nearest_centre_sql(value_sql, [c.centre for c in clusters])
+    table = ", ".join("CAST(NULL AS SMALLINT)" if ratings.get(c.number) is None
+                      else f"CAST({ratings[c.number]} AS SMALLINT)" for c in clusters)
+    return F.expr(f"element_at(array({table}), {idx})")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.plans import staging
+from yieldlens.plans.concurrency import run_together
 from yieldlens.plans.detail import migrate_to_detail
 from yieldlens.plans.marts import refresh_marts
 from yieldlens.plans.scoring import score_reward_tokens
@@ -42,18 +43,19 @@ def load_staging(landing: Landing, wh: Warehouse, day: dt.date,
     staging.check_listing_day(landing, day)
     staged = staging.stage_day(landing, day, load_ts)
     try:
-        wh.append("stg", "pools", staged.pools)
-        wh.append("stg", "pool_history", staged.history)
-        wh.append("stg", "reward_tokens", staged.tokens)
-        wh.append("audit", "rejected_rows", staged.rejects.withColumn("run_date", F.lit(day)))
+        run_together(
+            lambda: wh.append("stg", "pools", staged.pools),
+            lambda: wh.append("stg", "pool_history", staged.history),
+            lambda: wh.append("stg", "reward_tokens", staged.tokens),
+            lambda: wh.append("audit", "rejected_rows", staged.rejects.withColumn("run_date", F.lit(day))),
+        )
     finally:
         staged.release()
     return staged
 
 
 def clear_staging(wh: Warehouse) -> None:
-    for layer, name in STAGING:
-        wh.truncate(layer, name)
+    run_together(*[(lambda layer=layer, name=name: wh.truncate(layer, name)) for layer, name in STAGING])
 
 
 def daily_increment(landing: Landing, wh: Warehouse, day: dt.date,
@@ -109,4 +111,6 @@ def backfill_daily_runs(landing: Landing, wh: Warehouse, start: dt.date, end: dt
 
 
 def table_counts(wh: Warehouse) -> dict[str, int]:
-    return {label: wh.count(layer, name) for label, layer, name in REPORTED_TABLES}
+    counts = run_together(*[(lambda layer=layer, name=name: wh.count(layer, name))
+                            for _, layer, name in REPORTED_TABLES])
+    return {label: n for (label, _, _), n in zip(REPORTED_TABLES, counts)}

@@ -19,6 +19,7 @@ from yieldlens.operators.dedup import first_per_key
 from yieldlens.operators.history import daily_points
 from yieldlens.operators.quality import rejected_rows, valid_rows, violations
 from yieldlens.operators.tokens import PRICE_CHANGES
+from yieldlens.plans.concurrency import run_together
 from yieldlens.sources.warehouse import Warehouse
 
 # Detail-layer length limits, stricter than staging for project names.
@@ -142,28 +143,31 @@ def migrate_to_detail(wh: Warehouse, day: dt.date) -> None:
     """Move the staging batch into the detail layer, inserting only new keys.
 
     Parents are written before children, so a stopped migration can simply
-    be run again.
+    be run again; a pool's history is inserted only after its snapshot.
     """
     stg_pools = wh.read("stg", "pools")
     stg_tokens = wh.read("stg", "reward_tokens")
     stg_history = wh.read("stg", "pool_history")
 
-    wh.insert_if_absent("dds", "stable_symbols", symbol_dim(stg_pools), ["symbol"])
-    wh.insert_if_absent("dds", "chains", chain_dim(stg_pools, stg_tokens), ["chain"])
-    wh.insert_if_absent("dds", "projects", project_dim(stg_pools), ["project_name"])
-
     tokens = token_snapshots(stg_tokens, day=day)
-    wh.insert_if_absent("dds", "reward_tokens", tokens, ["contract_addr", "date_"], dates=[day])
-
     candidates = pool_snapshot_candidates(stg_pools, day=day).cache()
     try:
-        wh.insert_if_absent("dds", "pools", pool_snapshots(candidates), ["pool_id", "date_"], dates=[day])
-        wh.append("audit", "rejected_rows",
-                  snapshot_rejects(candidates).withColumn("run_date", F.lit(day)))
+        # Dimensions, token snapshots, pool snapshots and bridge pairs do not
+        # depend on each other; history needs the stored pool snapshots.
+        run_together(
+            lambda: wh.insert_if_absent("dds", "stable_symbols", symbol_dim(stg_pools), ["symbol"]),
+            lambda: wh.insert_if_absent("dds", "chains", chain_dim(stg_pools, stg_tokens), ["chain"]),
+            lambda: wh.insert_if_absent("dds", "projects", project_dim(stg_pools), ["project_name"]),
+            lambda: wh.insert_if_absent("dds", "reward_tokens", tokens, ["contract_addr", "date_"], dates=[day]),
+            lambda: wh.insert_if_absent("dds", "pools", pool_snapshots(candidates), ["pool_id", "date_"],
+                                        dates=[day]),
+            lambda: wh.append("audit", "rejected_rows",
+                              snapshot_rejects(candidates).withColumn("run_date", F.lit(day))),
+            lambda: wh.insert_if_absent("dds", "pools_rewtokens_rel", bridge_pairs(stg_pools),
+                                        ["pool_id", "rew_token_addr"]),
+        )
     finally:
         candidates.unpersist()
 
     facts = history_facts(history_points_per_day(stg_history), wh.read("dds", "pools"))
     wh.insert_if_absent("dds", "pool_history", facts, ["pool_id", "date_"])
-
-    wh.insert_if_absent("dds", "pools_rewtokens_rel", bridge_pairs(stg_pools), ["pool_id", "rew_token_addr"])

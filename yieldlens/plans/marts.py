@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from yieldlens.operators.dedup import last_per_key
 from yieldlens.operators.history import LAGS, calendar_lags, row_lags
+from yieldlens.plans.concurrency import run_together
 from yieldlens.plans.scoring import COEF_DENOMINATOR, HORIZONS, coef_numerator
 from yieldlens.sources.warehouse import Warehouse
 
@@ -131,6 +132,6 @@ def reward_tokens_datamart_rows(wh: Warehouse) -> DataFrame:
 
 
 def refresh_marts(wh: Warehouse, day: dt.date) -> None:
-    """Recompute both marts in full and overwrite them."""
-    wh.overwrite("cdm", "main_datamart", main_datamart_rows(wh, day))
-    wh.overwrite("cdm", "reward_tokens_datamart", reward_tokens_datamart_rows(wh))
+    """Recompute both marts in full and overwrite them (two concurrent jobs)."""
+    run_together(lambda: wh.overwrite("cdm", "main_datamart", main_datamart_rows(wh, day)),
+                 lambda: wh.overwrite("cdm", "reward_tokens_datamart", reward_tokens_datamart_rows(wh)))

@@ -38,11 +38,20 @@ def unscorable(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("mcap") < 0)
 
 
-def feature_x(feature: str) -> Column:
-    """The clustered quantity of a feature, as a double."""
+def feature_x_sql(feature: str) -> str:
+    """SQL for the clustered quantity of a feature, as a double."""
     if feature == MCAP_FEATURE:
-        return F.log(F.col("mcap").cast("double") + F.lit(1.0))
-    return F.abs(F.col(f"price_change_{feature[3:]}").cast("double"))
+        return "ln(CAST(mcap AS DOUBLE) + 1.0D)"
+    return f"abs(CAST(price_change_{feature[3:]} AS DOUBLE))"
+
+
+def scaled_sql(x_sql: str) -> str:
+    """SQL for x in millionths, rounded half away from zero, as bigint."""
+    return f"CAST(round(({x_sql}) * {float(SCALE)}D, 0) AS BIGINT)"
+
+
+def feature_x(feature: str) -> Column:
+    return F.expr(feature_x_sql(feature))
 
 
 def feature_raw(feature: str) -> Column:
@@ -78,7 +87,7 @@ class TokenScores:
         clusters = self.fit.clusters.get(feature)
         if not clusters:
             return F.lit(None).cast("smallint")
-        return kmeans.rating_of(scaled(feature_x(feature)), clusters, self.ratings[feature])
+        return kmeans.rating_of(scaled_sql(feature_x_sql(feature)), clusters, self.ratings[feature])
 
     def rating_columns(self) -> dict[str, Column]:
         cols = {f"stability_{h}": self.rating(f"pc_{h}") for h in HORIZONS}
