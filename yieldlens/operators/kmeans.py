@@ -9,7 +9,7 @@ centres and per-cluster sums ever reach the driver:
 2. Starting centres are exact order statistics of the distinct values
    (``kth_smallest``): approximate quantiles give a narrow bracket around
    each wanted rank, counts verify the bracket, and only the bracketed values
-   are ranked.
+   are ranked, so no feature's values are ever gathered in one task.
 3. Each round assigns every value to its nearest centre with a CASE
    expression built from the centres (ties go to the lower centre) and runs
    one aggregation over all features.  At most ``k`` rows per feature come
@@ -52,31 +52,41 @@ def initial_ranks(n: int, tenths: Sequence[int] = INITIAL_TENTHS) -> list[int]:
     return [(t * n + 9) // 10 for t in tenths]
 
 
-def kth_smallest(distinct: DataFrame, value: str, wanted: dict[str, list[int]]) -> dict[tuple[str, int], object]:
-    """Exact r-th smallest distinct value per feature, for the wanted ranks.
+def kth_smallest(distinct: DataFrame, value: str,
+                 ranks_for: Callable[[int], Sequence[int]]) -> dict[str, dict[int, object]]:
+    """Exact r-th smallest distinct value per feature, for the ranks wanted.
 
-    ``distinct`` holds one row per distinct (feature, value).
+    ``distinct`` holds one row per distinct (feature, value);
+    ``ranks_for(n)`` gives the 1-based ranks wanted among a feature's n
+    values.  Small features are ranked whole; large ones only inside a
+    bracket of approximate quantiles (rank error at most n / 10000) that is
+    verified by counting, with the whole range as a fallback.
     """
     spark = distinct.sparkSession
-    probs = sorted({min(1.0, max(0.0, t / 10 + s * BRACKET)) for t in INITIAL_TENTHS for s in (-1, 1)})
-    summary = (distinct.groupBy("feature")
-               .agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"),
-                    F.percentile_approx(value, probs, 10000).alias("q"))
-               .collect())
-    stats = {r["feature"]: r for r in summary}
-    result: dict[tuple[str, int], object] = {}
-    pending = {f: sorted(set(rs)) for f, rs in wanted.items() if f in stats}
+    stats = {r["feature"]: r for r in distinct.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi")).collect()}
+    wanted = {f: sorted(set(ranks_for(s["n"]))) for f, s in stats.items()}
+    large = {f: rs for f, rs in wanted.items() if stats[f]["n"] > SMALL_GROUP}
+    quantiles: dict[str, dict[float, object]] = {}
+    if large:
+        probs = sorted({min(1.0, max(0.0, r / stats[f]["n"] + side * BRACKET))
+                        for f, rs in large.items() for r in rs for side in (-1, 1)})
+        for row in (distinct.where(F.col("feature").isin(list(large))).groupBy("feature")
+                    .agg(F.percentile_approx(value, probs, 10000).alias("q")).collect()):
+            quantiles[row["feature"]] = dict(zip(probs, row["q"]))
+    result: dict[str, dict[int, object]] = {f: {} for f in wanted}
+    pending = dict(wanted)
     for attempt in range(2):
         rows = []
         for f, ranks in pending.items():
             s = stats[f]
             for r in ranks:
-                if attempt == 1 or s["n"] <= SMALL_GROUP:
-                    lo, hi = s["lo"], s["hi"]
+                if attempt == 0 and f in quantiles:
+                    n = s["n"]
+                    lo = quantiles[f][min(1.0, max(0.0, r / n - BRACKET))]
+                    hi = quantiles[f][min(1.0, max(0.0, r / n + BRACKET))]
                 else:
-                    p = r / s["n"]
-                    lo = s["q"][max(i for i, q in enumerate(probs) if q <= max(0.0, p - BRACKET / 2))]
-                    hi = s["q"][min(i for i, q in enumerate(probs) if q >= min(1.0, p + BRACKET / 2))]
+                    lo, hi = s["lo"], s["hi"]
                 rows.append((f, r, lo, hi))
         if not rows:
             break
@@ -91,8 +101,8 @@ def kth_smallest(distinct: DataFrame, value: str, wanted: dict[str, list[int]])
                   .where(F.col("rn") == F.col("r") - F.col("below"))
                   .select("feature", "r", value).collect())
         for row in picked:
-            result[(row["feature"], row["r"])] = row[value]
-        pending = {f: [r for r in rs if (f, r) not in result] for f, rs in pending.items()}
+            result[row["feature"]][row["r"]] = row[value]
+        pending = {f: [r for r in rs if r not in result[f]] for f, rs in pending.items()}
         pending = {f: rs for f, rs in pending.items() if rs}
     return result
 
@@ -207,10 +217,8 @@ def _round_stats(distinct, value, centres, sum_type, with_raw):
 
 def fit_kmeans(distinct: DataFrame, value: str = "v", with_raw: bool = True) -> Fit:
     """The reproducible fit: exact starting centres, then integer Lloyd rounds."""
-    counts = {r["feature"]: r["n"] for r in distinct.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    wanted = {f: initial_ranks(n) for f, n in counts.items()}
-    picked = kth_smallest(distinct, value, wanted)
-    centres = {f: sorted({picked[(f, r)] for r in rs}) for f, rs in wanted.items()}
+    picked = kth_smallest(distinct, value, initial_ranks)
+    centres = {f: sorted(set(by_rank.values())) for f, by_rank in picked.items()}
     return lloyd(distinct, value, centres, with_raw=with_raw)
 
 
