@@ -1,7 +1,5 @@
 """Warehouse writes: create-if-absent, insert-if-absent, quarantine."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from tests.golden import DAY1, write_landing

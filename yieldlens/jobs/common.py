@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.plans import staging
 from yieldlens.session import fresh_folder
 from yieldlens.sources.landed import Landing
 from yieldlens.sources.warehouse import Warehouse
@@ -39,7 +38,3 @@ def with_chain_names(df: DataFrame, wh: Warehouse, id_col: str = "chain") -> Dat
     names = wh.read("dds", "chains").select(F.col("id").alias(id_col), F.col("chain").alias("_chain_name"))
     return df.join(names, id_col, "left").withColumn(id_col, F.col("_chain_name")).drop("_chain_name")
 
-
-def staged_day(land: Landing, as_of: dt.date | None):
-    day = run_day(land, as_of)
-    return day, staging.stage_day(land, day)

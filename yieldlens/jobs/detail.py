@@ -11,7 +11,7 @@ from yieldlens.functions.imputation import impute_yields
 from yieldlens.functions.tokens import token_text_to_list
 from yieldlens.jobs.common import fresh_warehouse, landing, run_day, with_chain_names
 from yieldlens.operators.dedup import first_per_key
-from yieldlens.operators.history import LANDED_POINT_COLUMNS, points_landed_by
+from yieldlens.operators.history import LANDED_POINT_COLUMNS
 from yieldlens.operators.numeric_checks import history_point_is_valid
 from yieldlens.operators.quality import valid_rows
 from yieldlens.plans import daily, detail, staging

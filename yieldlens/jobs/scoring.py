@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, ShortType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, ShortType, StringType, StructField, StructType
 
-from yieldlens.jobs.common import fresh_warehouse, landing, run_day, with_chain_names
+from yieldlens.jobs.common import fresh_warehouse, landing, run_day
 from yieldlens.operators import kmeans
 from yieldlens.plans import daily, detail, scoring, staging
 

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from yieldlens.functions.imputation import impute_both_missing, impute_one_missing
 from yieldlens.functions.tokens import token_list_to_text as list_to_text
 from yieldlens.jobs.common import fresh_warehouse, landing, run_day
-from yieldlens.operators import history as hist
 from yieldlens.operators import pools, tokens
 from yieldlens.operators.quality import valid_rows
 from yieldlens.plans import daily, staging
-from yieldlens.sources.landed import history_points
 
 KEPT_COLUMNS = ["pool", "run_date", "chain", "project", "symbol", "tvlUsd", "apy", "apyBase", "apyReward",
                 "rewardTokens"]

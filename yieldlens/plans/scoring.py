@@ -61,11 +61,6 @@ def feature_raw(feature: str) -> Column:
     return F.col(f"price_change_{feature[3:]}").cast(RAW_TYPE)
 
 
-def scaled(x: Column) -> Column:
-    """x in millionths, rounded half away from zero, as bigint."""
-    return F.round(x * F.lit(float(SCALE)), 0).cast("bigint")
-
-
 def risk_features(snapshots: DataFrame, keys=("contract_addr", "date_")) -> DataFrame:
     """Long form: one row per (snapshot, feature) with x, its scaled value and raw measure."""
     parts = [F.struct(F.lit(f).alias("feature"), feature_x(f).alias("x"),
@@ -73,7 +68,7 @@ def risk_features(snapshots: DataFrame, keys=("contract_addr", "date_")) -> Data
     return (scorable(snapshots)
             .select(*keys, F.explode(F.array(*parts)).alias("f"))
             .select(*keys, "f.feature", "f.x", "f.raw")
-            .withColumn("v", scaled(F.col("x"))))
+            .withColumn("v", F.expr(scaled_sql("x"))))
 
 
 @dataclass
