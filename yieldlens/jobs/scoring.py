@@ -138,3 +138,23 @@ def score_reward_tokens(spark: SparkSession, landing_dir: str, as_of: dt.date |
     daily.clear_staging(wh)
     scoring.score_reward_tokens(wh, day)
     return wh.read("dds", "reward_tokens_clusters")
+
+
+def token_rating_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How each token's ratings and coefficient move between consecutive scored snapshots.
+
+    All run days' snapshots are rated in one fit; per address, each snapshot
+    is paired with the previous one by date.  The window holds one token's
+    snapshots, bounded by the number of run days.
+    """
+    from pyspark.sql import Window
+
+    rated = _rated(spark, landing_dir)
+    w = Window.partitionBy("contract_addr").orderBy("date_")
+    cols = ["mcap_rating", *STABILITY_COLUMNS, "rew_token_coef"]
+    out = rated.select(*SNAPSHOT_KEYS, *cols, F.lag("date_").over(w).alias("prev_date"),
+                       *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols])
+    return out.select(*SNAPSHOT_KEYS, "prev_date", "mcap_rating", "prev_mcap_rating", "rew_token_coef",
+                      "prev_rew_token_coef",
+                      (F.col("rew_token_coef") - F.col("prev_rew_token_coef")).alias("coef_change"),
+                      sum((F.col(c) != F.col(f"prev_{c}")).cast("int") for c in cols[:-1]).alias("ratings_changed"))
