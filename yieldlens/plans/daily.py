@@ -59,18 +59,22 @@ def clear_staging(wh: Warehouse) -> None:
 
 
 def daily_increment(landing: Landing, wh: Warehouse, day: dt.date,
-                    load_ts: dt.datetime | None = None) -> DataFrame:
-    """Apply one day's landed data to the warehouse; returns unscored snapshots."""
+                    load_ts: dt.datetime | None = None, history_grain: str = "snapshot") -> DataFrame:
+    """Apply one day's landed data to the warehouse; returns unscored snapshots.
+
+    ``history_grain='pool'`` keeps one history row per pool and day instead
+    of a copy per snapshot, for warehouses that live for many days.
+    """
     wh.create_layers()
     load_staging(landing, wh, day, load_ts)
-    migrate_to_detail(wh, day)
+    migrate_to_detail(wh, day, history_grain)
     clear_staging(wh)
     unscored = score_reward_tokens(wh, day)
     wh.append("audit", "rejected_rows", unscored.select(
         F.lit(day).alias("run_date"), F.lit("reward_tokens").alias("table_name"),
         F.col("contract_addr").alias("ref"), F.lit("mcap").alias("column_name"),
         F.lit("missing").alias("reason")))
-    refresh_marts(wh, day)
+    refresh_marts(wh, day, history_grain)
     wh.append("audit", "run_log", wh.spark.createDataFrame(
         [(day, dt.datetime.now().replace(microsecond=0))], "run_date date, finished_at timestamp_ntz"))
     return unscored
@@ -88,7 +92,8 @@ def run_days(landing: Landing, start: dt.date, end: dt.date) -> list[dt.date]:
     return sorted(r["run_date"] for r in rows)
 
 
-def backfill_daily_runs(landing: Landing, wh: Warehouse, start: dt.date, end: dt.date) -> list[tuple[dt.date, str]]:
+def backfill_daily_runs(landing: Landing, wh: Warehouse, start: dt.date, end: dt.date,
+                        history_grain: str = "snapshot") -> list[tuple[dt.date, str]]:
     """Apply the daily run for each landed day of a range, in order.
 
     Days already applied are skipped, so a backfill stopped part-way resumes
@@ -102,7 +107,7 @@ def backfill_daily_runs(landing: Landing, wh: Warehouse, start: dt.date, end: dt
             outcomes.append((day, "already_applied"))
             continue
         try:
-            daily_increment(landing, wh, day)
+            daily_increment(landing, wh, day, history_grain=history_grain)
             outcomes.append((day, "applied"))
         except staging.RunFailed:
             clear_staging(wh)

@@ -139,9 +139,14 @@ def history_facts(points_per_day: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 # -- migration -------------------------------------------------------------
 
-def migrate_to_detail(wh: Warehouse, day: dt.date) -> None:
+def migrate_to_detail(wh: Warehouse, day: dt.date, history_grain: str = "snapshot") -> None:
     """Move the staging batch into the detail layer, inserting only new keys.
 
+    ``history_grain='snapshot'`` attaches each daily point to every stored
+    snapshot of its pool (the table grows with snapshots x days);
+    ``'pool'`` stores each pool's day once in ``dds.pool_daily_history``,
+    the first stored value winning, so it grows with days only.
+
     Parents are written before children, so a stopped migration can simply
     be run again; a pool's history is inserted only after its snapshot.
     """
@@ -169,5 +174,11 @@ def migrate_to_detail(wh: Warehouse, day: dt.date) -> None:
     finally:
         candidates.unpersist()
 
-    facts = history_facts(history_points_per_day(stg_history), wh.read("dds", "pools"))
-    wh.insert_if_absent("dds", "pool_history", facts, ["pool_id", "date_"])
+    points = history_points_per_day(stg_history)
+    if history_grain == "pool":
+        wh.insert_if_absent("dds", "pool_daily_history", points, ["pool_id", "date_"])
+    elif history_grain == "snapshot":
+        facts = history_facts(points, wh.read("dds", "pools"))
+        wh.insert_if_absent("dds", "pool_history", facts, ["pool_id", "date_"])
+    else:
+        raise ValueError(f"unknown history grain {history_grain!r}")

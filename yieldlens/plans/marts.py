@@ -95,16 +95,23 @@ def history_lags_on(history: DataFrame, day: dt.date, calendar: bool = False) ->
 
 def main_datamart_rows(wh: Warehouse, day: dt.date, *, latest_only: bool = False,
                        keep_unrewarded: bool = False, calendar_lags: bool = False,
-                       coef: DataFrame | None = None) -> DataFrame:
+                       coef: DataFrame | None = None, history_grain: str = "snapshot") -> DataFrame:
     """Each pool snapshot with a history point on ``day``: yield, coefficient, lags.
 
     Every stored snapshot of a pool owns a copy of its history, so a pool
     with N snapshots gives N rows, each dated by its snapshot.  Pools that
-    never listed a reward token drop out unless ``keep_unrewarded``.
+    never listed a reward token drop out unless ``keep_unrewarded``.  With
+    ``history_grain='pool'`` the lags come from the once-per-pool history
+    and every snapshot of the pool shares them.
     """
-    lags = history_lags_on(wh.read("dds", "pool_history"), day, calendar_lags) \
-        .select(F.col("pool_id").alias("id"), *LAG_COLUMNS)
     snaps = wh.read("dds", "pools")
+    if history_grain == "pool":
+        pool_lags = history_lags_on(wh.read("dds", "pool_daily_history"), day, calendar_lags) \
+            .select("pool_id", *LAG_COLUMNS)
+        lags = pool_lags.join(snaps.select("id", "pool_id"), "pool_id").drop("pool_id")
+    else:
+        lags = history_lags_on(wh.read("dds", "pool_history"), day, calendar_lags) \
+            .select(F.col("pool_id").alias("id"), *LAG_COLUMNS)
     if coef is None:
         coef = pool_reward_coef(wh.read("dds", "pools_rewtokens_rel"), wh.read("dds", "reward_tokens"),
                                 wh.read("dds", "reward_tokens_clusters"))
@@ -131,7 +138,8 @@ def reward_tokens_datamart_rows(wh: Warehouse) -> DataFrame:
         .select(*[tokens[c] for c in tokens.columns], *[scores[c] for c in scores.columns])
 
 
-def refresh_marts(wh: Warehouse, day: dt.date) -> None:
+def refresh_marts(wh: Warehouse, day: dt.date, history_grain: str = "snapshot") -> None:
     """Recompute both marts in full and overwrite them (two concurrent jobs)."""
-    run_together(lambda: wh.overwrite("cdm", "main_datamart", main_datamart_rows(wh, day)),
+    run_together(lambda: wh.overwrite("cdm", "main_datamart",
+                                      main_datamart_rows(wh, day, history_grain=history_grain)),
                  lambda: wh.overwrite("cdm", "reward_tokens_datamart", reward_tokens_datamart_rows(wh)))
