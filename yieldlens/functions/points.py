@@ -25,3 +25,12 @@ def point_time(text: Column | str) -> Column:
 def point_day(text: Column | str) -> Column:
     """The date written in the first ten characters of the text."""
     return F.substring(_col(text), 1, 10).try_cast("date")
+
+
+def wall_clock(value) -> Column:
+    """A timestamp without zone, from a Python datetime, independent of any time zone.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone shifts it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

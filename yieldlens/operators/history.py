@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlens.functions.numeric import apy_in_range, to_apy, to_bigint
+from yieldlens.functions.points import wall_clock
 from yieldlens.operators.dedup import first_per_key
 from yieldlens.operators.quality import violations
 
@@ -19,7 +20,7 @@ LAGS = (7, 30, 90)
 
 
 def end_of_day(day: dt.date) -> Column:
-    return F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    return wall_clock(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
 
 
 def points_for_pools(points: DataFrame, pool_ids: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.functions.numeric import apy_in_range, to_apy, to_bigint
+from yieldlens.functions.points import wall_clock
 from yieldlens.operators.quality import violations
 
 # The stablecoin symbols a pool must list exactly (case and spaces count).
@@ -35,8 +36,7 @@ def rows_of_day(rows: DataFrame, day: dt.date, column: str = "fetched_at") -> Da
     """Rows whose timestamp falls on ``day``, as a range Parquet can prune."""
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
-    return rows.where((F.col(column) >= F.lit(start).cast("timestamp_ntz"))
-                      & (F.col(column) < F.lit(end).cast("timestamp_ntz")))
+    return rows.where((F.col(column) >= wall_clock(start)) & (F.col(column) < wall_clock(end)))
 
 
 def failed_days(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldlens.functions.points import wall_clock
 from yieldlens.operators import history as hist
 from yieldlens.operators import pools, tokens
 from yieldlens.operators.quality import rejected_rows, valid_rows
@@ -114,7 +115,7 @@ def stage_day(landing: Landing, day: dt.date, load_ts: dt.datetime | None = None
     token_rows = staged_token_candidates(kept, landing, docs).persist()
     history_rows = staged_history_candidates(landing, day).persist()
     staged_pools = valid_rows(pool_rows).select(
-        F.lit(load_ts).cast("timestamp_ntz").alias("ts"), "chain", "project", "symbol", "tvlusd",
+        wall_clock(load_ts).alias("ts"), "chain", "project", "symbol", "tvlusd",
         "apybase", "apyreward", "apy", "rewardtokens", "pool_id")
     rejects = (rejected_rows(pool_rows, "pools", "pool_id")
                .unionByName(rejected_rows(history_rows, "history", "pool_id"))
