@@ -66,6 +66,9 @@ def daily_increment(landing: Landing, wh: Warehouse, day: dt.date,
     of a copy per snapshot, for warehouses that live for many days.
     """
     wh.create_layers()
+    # Rows left in staging by a run that stopped part-way belong to that run; a
+    # new run starts from empty staging so they are never migrated under its date.
+    clear_staging(wh)
     load_staging(landing, wh, day, load_ts)
     migrate_to_detail(wh, day, history_grain)
     clear_staging(wh)
