@@ -62,7 +62,9 @@ def insert_new_keys(batch: DataFrame, target: StreamTarget) -> None:
             return
         stored = _read_target(spark, target).where(F.col(target.day_column).isin(days)).select(*target.keys)
         new = batch.join(stored, list(target.keys), "left_anti")
-        (new.select(*target.schema.fieldNames()).repartition(target.day_column)
+        # Rebalance by day: files group by partition, and adaptive execution
+        # splits a day holding a large share of the batch across tasks.
+        (new.select(*target.schema.fieldNames()).hint("rebalance", target.day_column)
          .write.mode("append").partitionBy(target.day_column).parquet(target.path))
     finally:
         batch.unpersist()
