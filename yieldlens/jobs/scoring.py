@@ -111,9 +111,9 @@ def token_cluster_assignments_learned(spark: SparkSession, landing_dir: str) ->
     """
     snaps = _snapshots(spark, landing_dir)
     feats = scoring.risk_features(snaps)
-    distinct_v = kmeans.compress(feats).checkpoint()
+    distinct_v = kmeans.checkpointed(kmeans.compress(feats))
     start = kmeans.fit_kmeans(distinct_v)
-    distinct_x = kmeans.compress(feats, value="x").checkpoint()
+    distinct_x = kmeans.checkpointed(kmeans.compress(feats, value="x"))
     centres = {f: [c.centre / scoring.SCALE for c in cs if c.members] for f, cs in start.clusters.items()}
     refined = kmeans.lloyd(distinct_x, "x", centres, update=kmeans.exact_mean, max_rounds=200,
                            sum_type="decimal(38,18)")

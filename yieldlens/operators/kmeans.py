@@ -47,6 +47,19 @@ def compress(values: DataFrame, value: str = "v", raw: str | None = "raw") -> Da
     return values.groupBy("feature", value).agg(*aggs)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and cut its lineage.
+
+    The input is persisted while the checkpoint is written, so it is computed
+    once rather than once for the count and again for the files.
+    """
+    df = df.persist()
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()
+
+
 def initial_ranks(n: int, tenths: Sequence[int] = INITIAL_TENTHS) -> list[int]:
     """ceil(p * n) for p = tenths / 10, in exact integer arithmetic."""
     return [(t * n + 9) // 10 for t in tenths]

@@ -98,7 +98,7 @@ def fit_scores(snapshots: DataFrame, stability_order: str = "abs_mean") -> Token
     ('mean_abs').
     """
     features = risk_features(snapshots)
-    distinct = kmeans.compress(features).checkpoint()
+    distinct = kmeans.checkpointed(kmeans.compress(features))
     fit = kmeans.fit_kmeans(distinct)
     ratings = {f: kmeans.rating_order(cs, "mean" if f == MCAP_FEATURE else stability_order)
                for f, cs in fit.clusters.items()}
