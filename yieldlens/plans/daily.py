@@ -43,12 +43,14 @@ def load_staging(landing: Landing, wh: Warehouse, day: dt.date,
     staging.check_listing_day(landing, day)
     staged = staging.stage_day(landing, day, load_ts)
     try:
+        # Each staging write fills the cache of its own candidate rows; the
+        # quarantine then reads all three caches instead of recomputing them.
         run_together(
             lambda: wh.append("stg", "pools", staged.pools),
             lambda: wh.append("stg", "pool_history", staged.history),
             lambda: wh.append("stg", "reward_tokens", staged.tokens),
-            lambda: wh.append("audit", "rejected_rows", staged.rejects.withColumn("run_date", F.lit(day))),
         )
+        wh.append("audit", "rejected_rows", staged.rejects.withColumn("run_date", F.lit(day)))
     finally:
         staged.release()
     return staged
