@@ -45,11 +45,17 @@ def read_landed_stream(spark: SparkSession, landing_dir: str, table: str, schema
     return reader.parquet(landing_dir)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _read_target(spark: SparkSession, target: StreamTarget) -> DataFrame:
-    try:
-        return spark.read.schema(target.schema).option("basePath", target.path).parquet(target.path)
-    except Exception:
+    """The stored rows; an absent folder means nothing is stored yet, other errors surface."""
+    if not _exists(spark, target.path):
         return spark.createDataFrame([], target.schema)
+    return spark.read.schema(target.schema).option("basePath", target.path).parquet(target.path)
 
 
 def insert_new_keys(batch: DataFrame, target: StreamTarget) -> None:
