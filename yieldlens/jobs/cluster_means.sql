@@ -126,7 +126,8 @@ rated AS (
          max(rating_mean_abs) FILTER (WHERE feature = 'pc_200d') AS abs_200d
   FROM sr GROUP BY contract_addr, date_),
 coef AS (
-  SELECT *, (15 * mcap_rating + stability_24h + 2 * stability_7d + 3 * stability_30d + 4 * stability_60d
-             + 5 * stability_200d - 30) / 120.0 AS rew_token_coef
-  FROM rated)
+  SELECT *, CAST(num AS DOUBLE) / CAST(120 AS DOUBLE) AS rew_token_coef
+  FROM (SELECT *, 15 * mcap_rating + stability_24h + 2 * stability_7d + 3 * stability_30d + 4 * stability_60d
+                  + 5 * stability_200d - 30 AS num
+        FROM rated))
 SELECT feature, CAST(cluster AS INTEGER) AS cluster, raw_mean FROM cs
