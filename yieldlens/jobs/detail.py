@@ -245,6 +245,24 @@ def key_violations(wh: Warehouse) -> DataFrame:
     return out
 
 
+def id_collisions(wh: Warehouse) -> DataFrame:
+    """Surrogate ids shared by two natural keys, per table (0 everywhere when ids are sound).
+
+    Ids are hashes of natural keys, so a collision would join one fact to two
+    dimension rows; this audit counts the rows involved.
+    """
+    tables = [("stable_symbols", ["symbol"]), ("chains", ["chain"]), ("projects", ["project_name"]),
+              ("pools", ["pool_id", "date_"]), ("reward_tokens", ["contract_addr", "date_"])]
+    out = None
+    for name, keys in tables:
+        per_id = (wh.read("dds", name).select("id", *keys).distinct()
+                  .groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
+        row = per_id.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")) \
+            .select(F.lit(f"{name}_id_collision").alias("check_name"), "violations")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def check_keys(spark: SparkSession, landing_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Run the daily job for one day into a new warehouse and audit its keys."""
     land = landing(spark, landing_dir)
