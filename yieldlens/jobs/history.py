@@ -35,7 +35,12 @@ def late_history_points(spark: SparkSession, landing_dir: str) -> DataFrame:
     land = landing(spark, landing_dir)
     start = land.pool_feed().agg(F.min("fetched_at").alias("s")).first()["s"]
     points = history_points(land).withColumn("lag_days", F.datediff(F.to_date("fetched_at"), F.col("day")))
-    late = points.where((F.col("day") >= F.lit(start.date())) & (F.col("lag_days") >= 2))
+    if start is None:
+        # No listing has landed, so the daily-fetch period has not begun.
+        points = points.limit(0)
+    else:
+        points = points.where(F.col("day") >= F.lit(start.date()))
+    late = points.where(F.col("lag_days") >= 2)
     return late.select("pool_id", "timestamp", "fetched_at", "day", "lag_days").distinct()
 
 
