@@ -5,9 +5,9 @@ common they are, rarest first; two sets can only reach the similarity if they sh
 their prefixes, so only prefixes are joined.  Size and position bounds drop most group pairs, the
 rest are verified on the whole sets, and verified links are expanded back to all members.
 
-Large families of near copies are not turned into all their pairs.  A first pass links each group
-to the smallest one that shares a prefix shingle with it; afterwards only pairs that lie in
-different components are still of interest.
+Large families of near copies are not turned into all their pairs.  First passes compare each
+group with a few others that share a prefix shingle with it; afterwards only pairs that lie in
+different components are still of interest, and all of those are compared.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from yieldlens.llm.storage import saved, small_side
 # Words are separated by white space only: space, tab, line feed, vertical tab, form feed, return.
 WORD_BYTES = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
+STAR_ROUNDS = 2
+
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                        similarity: tuple[int, int] = (3, 4)) -> DataFrame:
@@ -75,13 +77,11 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     tokens = rows.select("text").mapInArrow(prefixes, "token long, set_key long, n int, pos int")
     by_token = Window.partitionBy("token")
-    ordered = by_token.orderBy("n", "set_key")
+    ordered = by_token.orderBy("set_key")
     shared = saved(
-        tokens.withColumn("first", F.first(F.struct("set_key", "n", "pos")).over(ordered))
-        .withColumn("previous", F.lag("set_key").over(ordered))
-        .withColumn("last", F.last("set_key").over(ordered.rowsBetween(0, Window.unboundedFollowing)))
-        .where("first.set_key != last and (previous is null or previous != set_key)")
-        .select("token", "set_key", "n", "pos", "first"))
+        tokens.withColumn("previous", F.lag("set_key").over(ordered))
+        .withColumn("low", F.min("set_key").over(by_token)).withColumn("high", F.max("set_key").over(by_token))
+        .where("low != high and (previous is null or previous != set_key)").select("token", "set_key", "n", "pos"))
 
     def possible(a_n: Column, a_pos: Column, b_n: Column, b_pos: Column) -> Column:
         """Whether sets of these sizes can be similar enough, their first common shingle being at these positions."""
@@ -94,11 +94,11 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(groups, "set_key")
         wanted = small_side(saved(wanted.select("one.*")))
         texts = rows.join(wanted, rows.doc_id.eqNullSafe(wanted.doc_id) & (rows.text_hash == wanted.text_hash), "left_semi")
-        sets = saved(texts.select("text").mapInArrow(whole_sets, "set_key long, shingles array<long>").dropDuplicates(["set_key"]))
+        sets = texts.select("text").mapInArrow(whole_sets, "set_key long, shingles array<long>")
         left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
         both = F.size(F.array_intersect("left", "right"))
         return saved(pairs.join(left, "a").join(right, "b")
-                     .where(both * (num + den) >= (F.size("left") + F.size("right")) * num).select("a", "b"))
+                     .where(both * (num + den) >= (F.size("left") + F.size("right")) * num).select("a", "b").distinct())
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,21 +109,30 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(part).view(np.int64)))
                 yield pa.RecordBatch.from_pydict({"set_key": [set_key(s) for s in part], "shingles": lists})
 
-    stars = verified(shared.where("set_key != first.set_key")
-                     .where(possible(F.col("first.n"), F.col("first.pos"), F.col("n"), F.col("pos")))
-                     .select(F.col("first.set_key").alias("a"), F.col("set_key").alias("b")))
-    known = components(stars)
-    placed = shared.join(known.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "token", "set_key", "n", "pos", F.coalesce("component", "set_key").alias("component"))
-    open_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = saved(placed.join(open_tokens.where("low != high").select("token"), "token"))
+    def apart(links: DataFrame | None) -> DataFrame:
+        """``shared`` with each group's component so far, without tokens that lie inside one component."""
+        if links is None:
+            return shared.withColumn("component", F.col("set_key"))
+        placed = shared.join(components(links).withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+        spread = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        return placed.join(spread.select("token"), "token")
+
+    links = None
+    for turn in range(STAR_ROUNDS):
+        # Each token links its groups to one of them; four choices among tokens give each group several.
+        first = F.first(F.struct("set_key", "n", "pos", "component")).over(by_token.orderBy(F.xxhash64(F.lit(turn), "set_key", F.col("token") % 4), "set_key"))
+        stars = verified(apart(links).withColumn("first", first).where("component != first.component")
+                         .where(possible(F.col("first.n"), F.col("first.pos"), F.col("n"), F.col("pos")))
+                         .select(F.least("set_key", "first.set_key").alias("a"), F.greatest("set_key", "first.set_key").alias("b")))
+        links = stars if links is None else links.union(stars)
+    placed = apart(links)
     x, y = placed.alias("x"), placed.alias("y")
     rest = verified(
         x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.set_key") < F.col("y.set_key"))
                & (F.col("x.component") != F.col("y.component"))
                & possible(F.col("x.n"), F.col("x.pos"), F.col("y.n"), F.col("y.pos")))
         .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")))
-    linked = components(stars.union(rest)).withColumnRenamed("node", "set_key")
+    linked = components(links.union(rest)).withColumnRenamed("node", "set_key")
 
     named = groups.select("set_key", "doc_id").join(linked, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
