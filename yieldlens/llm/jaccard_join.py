@@ -12,7 +12,7 @@ different components are still of interest, and all of those are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,9 @@ from yieldlens.llm.storage import saved, small_side
 # Words are separated by white space only: space, tab, line feed, vertical tab, form feed, return.
 WORD_BYTES = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
-STAR_ROUNDS = 2
+# Each token first compares its groups with one of them; there are so many ways to choose it, and rounds.
+LEADERS = 8
+STAR_ROUNDS = 3
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -88,44 +90,53 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         most = F.least(a_n - a_pos, b_n - b_pos)
         return ((a_n * den >= b_n * num) & (b_n * den >= a_n * num) & (most * (num + den) >= (a_n + b_n) * num))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """Those of the distinct ``pairs`` (a, b) whose whole sets are similar enough."""
-        pairs = saved(pairs.distinct())
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(groups, "set_key")
+    def beside(pairs: DataFrame, describe_set: Callable[[np.ndarray], np.ndarray], kind: str) -> DataFrame:
+        """``pairs`` with what ``describe_set`` makes of the two sets, as left and right."""
+        wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_key").join(groups, "set_key")
         wanted = small_side(saved(wanted.select("one.*")))
         texts = rows.join(wanted, rows.doc_id.eqNullSafe(wanted.doc_id) & (rows.text_hash == wanted.text_hash), "left_semi")
-        sets = texts.select("text").mapInArrow(whole_sets, "set_key long, shingles array<long>")
-        left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
+
+        def describe_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [s for _, s in shingle_sets(batch.column("text"), words)]
+                for k in range(0, len(found), 500):
+                    parts = [describe_set(s) for s in found[k:k + 500]]
+                    offsets = pa.array(np.concatenate(([0], np.cumsum([len(x) for x in parts]))).astype(np.int32))
+                    yield pa.RecordBatch.from_pydict({"set_key": [set_key(s) for s in found[k:k + 500]],
+                                                      "described": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts)))})
+
+        described = texts.select("text").mapInArrow(describe_texts, f"set_key long, described array<{kind}>")
+        return pairs.join(described.toDF("a", "left"), "a").join(described.toDF("b", "right"), "b")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """Those of the ``pairs`` (a, b) whose whole sets are similar enough.
+
+        Outlines, a count of shingles for each of 256 ranges of hashes, come first: two sets share
+        at most the smaller count of each range, which rules out most pairs at little cost.
+        """
+        outlined = beside(saved(pairs.distinct()), outline, "int")
+        most = F.aggregate(F.zip_with("left", "right", lambda x, y: F.least(x, y)), F.lit(0), lambda n, x: n + x)
+        every = F.aggregate(F.concat("left", "right"), F.lit(0), lambda n, x: n + x)
+        likely = saved(outlined.where(most * (num + den) >= every * num).select("a", "b").distinct())
         both = F.size(F.array_intersect("left", "right"))
-        return saved(pairs.join(left, "a").join(right, "b")
-                     .where(both * (num + den) >= (F.size("left") + F.size("right")) * num).select("a", "b").distinct())
+        compared = beside(likely, lambda s: s.view(np.int64), "long")
+        return saved(compared.where(both * (num + den) >= (F.size("left") + F.size("right")) * num).select("a", "b").distinct())
 
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [s for _, s in shingle_sets(batch.column("text"), words)]
-            for k in range(0, len(found), 500):
-                part = found[k:k + 500]
-                offsets = np.concatenate(([0], np.cumsum([len(s) for s in part]))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(part).view(np.int64)))
-                yield pa.RecordBatch.from_pydict({"set_key": [set_key(s) for s in part], "shingles": lists})
-
-    def apart(links: DataFrame | None) -> DataFrame:
+    def apart(links: DataFrame) -> DataFrame:
         """``shared`` with each group's component so far, without tokens that lie inside one component."""
-        if links is None:
-            return shared.withColumn("component", F.col("set_key"))
         placed = shared.join(components(links).withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
         spread = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         return placed.join(spread.select("token"), "token")
 
-    links = None
+    placed, links = shared.withColumn("component", F.col("set_key")), None
     for turn in range(STAR_ROUNDS):
-        # Each token links its groups to one of them; four choices among tokens give each group several.
-        first = F.first(F.struct("set_key", "n", "pos", "component")).over(by_token.orderBy(F.xxhash64(F.lit(turn), "set_key", F.col("token") % 4), "set_key"))
-        stars = verified(apart(links).withColumn("first", first).where("component != first.component")
+        first = F.first(F.struct("set_key", "n", "pos", "component")).over(
+            by_token.orderBy(F.xxhash64(F.lit(turn), "set_key", F.pmod("token", F.lit(LEADERS))), "set_key"))
+        stars = verified(placed.withColumn("first", first).where("component != first.component")
                          .where(possible(F.col("first.n"), F.col("first.pos"), F.col("n"), F.col("pos")))
                          .select(F.least("set_key", "first.set_key").alias("a"), F.greatest("set_key", "first.set_key").alias("b")))
         links = stars if links is None else links.union(stars)
-    placed = apart(links)
+        placed = apart(links)
     x, y = placed.alias("x"), placed.alias("y")
     rest = verified(
         x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.set_key") < F.col("y.set_key"))
@@ -155,6 +166,11 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray
             yield row + int(k), found[np.concatenate(([True], found[1:] != found[:-1]))]
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles lie in each of 256 equal ranges of hashes."""
+    return np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.int32)
+
+
 def set_key(shingles: np.ndarray) -> int:
     """A fingerprint of a whole set."""
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
