@@ -29,6 +29,7 @@ SYMBOLS = 28  # between words, a-z, any other letter
 CODE_BITS = 15
 SHORTEST, LONGEST_STEM, LONGEST_WORD = 3, 10, 40
 SEPARATORS = ".-_*·"
+MOST_KNOWN = 200_000  # words whose weights a task remembers
 
 _CODES = np.zeros(256, np.uint64)
 _CODES[97:123] = _CODES[65:91] = np.arange(1, 27)
@@ -128,7 +129,7 @@ class ToxicityModel:
         """How much the different words of a text point to toxicity; strong ones count most."""
         text = (text or "").lower()
         written = set(text.split())
-        if len(self.known) > 1_000_000:
+        if len(self.known) > MOST_KNOWN:
             self.known.clear()
         for new in written.difference(self.known):
             word = self.decoder.word(new)
@@ -189,14 +190,22 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, most_stems: int = 50_000,
     return model
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray, penalty: float = 0.01) -> tuple[float, float]:
-    """Bias and slope of a logistic regression, by Newton's method with a small penalty on both."""
+def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray, penalty: float = 0.1) -> tuple[float, float]:
+    """Bias and slope of a logistic regression with a small penalty on both, by damped Newton steps."""
     rows, w = np.stack([np.ones_like(x), x], 1), np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
-        step = np.linalg.solve((rows * (n * p * (1 - p))[:, None]).T @ rows + penalty * np.eye(2), rows.T @ (n * (y - p)) - penalty * w)
-        w += np.clip(step, -2, 2)
-        if np.abs(step).max() < 1e-9:
+
+    def loss(w: np.ndarray) -> float:
+        return float((n * (np.logaddexp(0, rows @ w) - y * (rows @ w))).sum() + penalty * (w @ w) / 2)
+
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(rows @ w, -500, 500)))
+        slope = rows.T @ (n * (p - y)) + penalty * w
+        step = np.linalg.solve((rows * (n * p * (1 - p))[:, None]).T @ rows + penalty * np.eye(2), slope)
+        size = 1.0
+        while size > 1e-9 and loss(w - size * step) > loss(w) - 1e-4 * size * (slope @ step):
+            size /= 2
+        w = w - size * step
+        if np.abs(size * step).max() < 1e-8:
             break
     return float(w[0]), float(w[1])
 
