@@ -54,12 +54,8 @@ def platform_map(platforms: DataFrame) -> DataFrame:
 
 
 def resolve_token_platform(tokens: DataFrame, pmap: DataFrame) -> DataFrame:
-    """Attach each token's platform id; a chain without one gets ''.
-
-    The platform map has one row per listed platform (a listing of a few
-    hundred entries), so it is broadcast.
-    """
-    return (tokens.join(F.broadcast(pmap), "chain", "left")
+    """Attach each token's platform id; a chain without one gets ''."""
+    return (tokens.join(pmap, "chain", "left")
             .withColumn("platform", F.coalesce(F.col("platform"), F.lit(""))))
 
 

@@ -75,10 +75,6 @@ def daily_increment(landing: Landing, wh: Warehouse, day: dt.date,
     migrate_to_detail(wh, day, history_grain)
     clear_staging(wh)
     unscored = score_reward_tokens(wh, day)
-    wh.append("audit", "rejected_rows", unscored.select(
-        F.lit(day).alias("run_date"), F.lit("reward_tokens").alias("table_name"),
-        F.col("contract_addr").alias("ref"), F.lit("mcap").alias("column_name"),
-        F.lit("missing").alias("reason")))
     refresh_marts(wh, day, history_grain)
     wh.append("audit", "run_log", wh.spark.createDataFrame(
         [(day, dt.datetime.now().replace(microsecond=0))], "run_date date, finished_at timestamp_ntz"))

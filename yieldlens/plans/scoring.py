@@ -136,10 +136,14 @@ def score_reward_tokens(wh, day, stability_order: str = "abs_mean"):
 
     Each run refits over all stored snapshots and appends a full set of rows
     without a key, so repeated runs repeat scores (and the pool coefficient
-    averages over all of them).  Returns the snapshots that could not be
-    scored because their market cap is missing.
+    averages over all of them).  Snapshots that cannot be scored because their
+    market cap is missing are reported among the rejected rows and returned.
     """
     snapshots = wh.read("dds", "reward_tokens")
+    wh.append("audit", "rejected_rows", unscorable(snapshots).select(
+        F.lit(day).alias("run_date"), F.lit("reward_tokens").alias("table_name"),
+        F.col("contract_addr").alias("ref"), F.lit("mcap").alias("column_name"),
+        F.lit("missing").alias("reason")))
     scored = scorable(snapshots)
     if scored.limit(1).count() == 0:
         return unscorable(snapshots)
