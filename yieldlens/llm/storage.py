@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.session import checkpoint_root
+from yieldlens.session import fresh_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,9 +13,10 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once into the shared checkpoint folder, without its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once into a compressed table below the shared checkpoint folder, without its lineage."""
+    path = f"{fresh_folder(df.sparkSession, 'step')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
