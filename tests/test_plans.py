@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import data_dir
-from yieldlens.jobs import history, landing, scoring, staging
+from yieldlens.jobs import detail, history, landing, scoring, staging
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "Exchange SinglePartition"]
@@ -28,3 +28,13 @@ def test_history_scan_prunes_columns_and_pushes_filters(spark):
     df = history.pool_daily_series(spark, data_dir("sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,success), IsNotNull(timestamp)]" in plan
+
+
+@pytest.mark.parametrize("job", [staging.filter_stable_pools, staging.stage_pools, detail.dim_projects], ids=lambda j: j.__name__)
+def test_stablecoin_filter_reaches_the_scan(spark, job):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)  # show whole filters
+    plan = job(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line and "tvlUsd" in line)
+    pushed = pushed[pushed.index("PushedFilters"):]
+    for part in ("EqualTo(status,success)", "In(symbol", "GreaterThan(tvlUsd"):
+        assert part in pushed

@@ -35,3 +35,29 @@ def test_history_stream_resumes(spark, tmp_path):
     expected = daily_series(history_points(Landing(spark, src))).select("pool_id", "day", "tvlUsd")
     got = result.select("pool_id", "day", F.col("tvlusd").cast("double").alias("tvlUsd"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_streams_read_folders_and_files_alike(spark, tmp_path):
+    src = write_landing(spark, str(tmp_path / "src"))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    streams = {"pool_points": ingest.stream_history_points, "pool_feed": ingest.stream_pool_snapshots,
+               "token_market": ingest.stream_token_snapshots}
+    for stream in streams.values():
+        assert ingest.read_target(spark, stream(spark, landing, out)).isEmpty()
+    halves = {name: spark.read.parquet(f"{src}/{name}.parquet").withColumn("half", F.abs(F.hash("fetched_at")) % 2)
+              for name in streams}
+    for half in (0, 1):
+        for name, rows in halves.items():
+            rows.where(F.col("half") == half).drop("half").repartition(2).write.parquet(
+                f"{landing}/{name}{'-more' * half}.parquet")
+        for stream in streams.values():
+            stream(spark, landing, out)
+    for name, stream in streams.items():
+        target = stream(spark, landing, out)
+        whole = ingest.read_target(spark, stream(spark, src, str(tmp_path / "whole")))
+        keys = ingest.read_target(spark, target).select(*target.keys)
+        assert keys.count() == whole.count() > 0
+        assert keys.exceptAll(whole.select(*target.keys)).isEmpty()
+    landed = Landing(spark, landing)
+    assert landed.pool_points().count() == halves["pool_points"].count()

@@ -11,7 +11,6 @@ from yieldlens.functions.imputation import impute_yields
 from yieldlens.functions.tokens import token_text_to_list
 from yieldlens.jobs.common import fresh_warehouse, landing, run_day, with_chain_names
 from yieldlens.operators.dedup import first_per_key
-from yieldlens.operators.history import LANDED_POINT_COLUMNS
 from yieldlens.operators.numeric_checks import history_point_is_valid
 from yieldlens.operators.quality import valid_rows
 from yieldlens.plans import daily, detail, staging
@@ -146,7 +145,7 @@ def daily_history_once(land) -> DataFrame:
     kept = (staging.kept_pools_all_days(land).select(F.col("pool").alias("pool_id"), "run_date")
             .distinct())
     points = history_points(land).where(history_point_is_valid())
-    points = points.dropDuplicates(LANDED_POINT_COLUMNS).withColumn("landed", F.to_date("fetched_at"))
+    points = points.withColumn("landed", F.to_date("fetched_at"))
     needs = (points.groupBy("pool_id", "day").agg(F.min("landed").alias("first_landed"))
              .withColumn("after", F.greatest("day", "first_landed")))
     events = (kept.select("pool_id", F.col("run_date").alias("at"), F.lit(0).alias("kind"),
@@ -203,7 +202,9 @@ def migrate_legacy_staging(spark: SparkSession, landing_dir: str) -> DataFrame:
     wh.insert_if_absent("dds", "chains", detail.chain_dim(valid, valid.select("chain")), ["chain"])
     wh.insert_if_absent("dds", "projects", detail.project_dim(valid), ["project_name"])
     wh.insert_if_absent("dds", "pools", detail.pool_snapshots(candidates), ["pool_id", "date_"])
-    wh.insert_if_absent("dds", "pools_rewtokens_rel", detail.bridge_pairs(staged), ["pool_id", "rew_token_addr"])
+    # Every load's lists count, also those of rows that a rerun repeated.
+    listed = legacy.withColumn("rewardtokens", token_text_to_list("rewardtokens"))
+    wh.insert_if_absent("dds", "pools_rewtokens_rel", detail.bridge_pairs(listed), ["pool_id", "rew_token_addr"])
     wh.append("audit", "rejected_rows", detail.snapshot_rejects(candidates).withColumn("run_date", F.lit(None)))
     return _pools_with_names(wh).select(*POOL_COLUMNS)
 
@@ -280,7 +281,7 @@ def create_layers(spark: SparkSession, landing_dir: str, as_of: dt.date | None =
     land = landing(spark, landing_dir)
     wh = Warehouse(spark, fresh_warehouse(spark).root)
     daily.load_staging(land, wh, run_day(land, as_of))
-    wh.create_layers()
+    wh.create_layers(with_marts=True)
     rows = []
     for layer, name in TABLES:
         schema = wh.schema(layer, name)

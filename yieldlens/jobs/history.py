@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from yieldlens.operators.history import daily_series
 from yieldlens.plans import staging
 from yieldlens.sources.landed import history_points, readable_documents
 
+# Daily fetches began on this day.
+FIRST_DAILY_FETCH = dt.date(2024, 5, 1)
+
 
 def pool_daily_series(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One clean landed point per pool and day across copies, re-landings and intraday points."""
@@ -26,21 +31,14 @@ def history_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
                         (F.datediff("last_day", "first_day") + 1 - F.col("days_present")).cast("bigint"))
 
 
-def late_history_points(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Points landed two or more days after their own date during the daily-fetch period.
+def late_history_points(spark: SparkSession, landing_dir: str, start: dt.date = FIRST_DAILY_FETCH) -> DataFrame:
+    """Points dated ``start`` or later that landed two or more days after their own date.
 
-    The period starts on the first landed listing day; history before it is
-    backfilled by the first fetch and is never late.
+    History before the first daily fetch is backfilled by it and is never late.
     """
-    land = landing(spark, landing_dir)
-    start = land.pool_feed().agg(F.min("fetched_at").alias("s")).first()["s"]
-    points = history_points(land).withColumn("lag_days", F.datediff(F.to_date("fetched_at"), F.col("day")))
-    if start is None:
-        # No listing has landed, so the daily-fetch period has not begun.
-        points = points.limit(0)
-    else:
-        points = points.where(F.col("day") >= F.lit(start.date()))
-    late = points.where(F.col("lag_days") >= 2)
+    points = history_points(landing(spark, landing_dir))
+    late = points.withColumn("lag_days", F.datediff(F.to_date("fetched_at"), F.col("day"))).where(
+        (F.col("day") >= F.lit(start)) & (F.col("lag_days") >= 2))
     return late.select("pool_id", "timestamp", "fetched_at", "day", "lag_days").distinct()
 
 

@@ -6,4 +6,4 @@ WITH pts AS (
   FROM pool_points WHERE status = 'success' AND "timestamp" IS NOT NULL)
 SELECT DISTINCT pool_id, "timestamp", fetched_at, day, CAST(CAST(fetched_at AS DATE) - day AS INTEGER) AS lag_days
 FROM pts
-WHERE day >= (SELECT CAST(min(fetched_at) AS DATE) FROM pool_feed) AND CAST(fetched_at AS DATE) - day >= 2
+WHERE day >= DATE '2024-05-01' AND CAST(fetched_at AS DATE) - day >= 2

@@ -13,6 +13,8 @@ from yieldlens.operators import kmeans
 from yieldlens.plans import daily, detail, scoring, staging
 
 SNAPSHOT_KEYS = ("contract_addr", "date_")
+# A refined fit that still moves after so many rounds is an error, never a result.
+LEARNED_ROUNDS = 1000
 
 
 def token_snapshots_all_days(land) -> DataFrame:
@@ -115,8 +117,11 @@ def token_cluster_assignments_learned(spark: SparkSession, landing_dir: str) ->
     start = kmeans.fit_kmeans(distinct_v)
     distinct_x = kmeans.checkpointed(kmeans.compress(feats, value="x"))
     centres = {f: [c.centre / scoring.SCALE for c in cs if c.members] for f, cs in start.clusters.items()}
-    refined = kmeans.lloyd(distinct_x, "x", centres, update=kmeans.exact_mean, max_rounds=200,
-                           sum_type="decimal(38,18)")
+    refined = kmeans.lloyd(distinct_x, "x", centres, update=kmeans.exact_mean, max_rounds=LEARNED_ROUNDS,
+                           sum_type="decimal(24,12)")
+    unsettled = sorted(f for f, n in refined.rounds.items() if n >= LEARNED_ROUNDS)
+    if unsettled:
+        raise RuntimeError(f"clusters of {unsettled} still move after {LEARNED_ROUNDS} rounds")
     out = None
     for f, cs in refined.clusters.items():
         order = "mean" if f == scoring.MCAP_FEATURE else "abs_mean"

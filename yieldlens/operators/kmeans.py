@@ -35,8 +35,8 @@ INITIAL_TENTHS = (1, 3, 5, 7, 9)
 MAX_ROUNDS = 30
 # Half-width, as a share of the values, of the bracket searched for an exact rank.
 BRACKET = 0.002
-# Below this many distinct values the whole range is ranked directly.
-SMALL_GROUP = 2000
+# Counts multiply sums as this type, which leaves a sum of up to 24 digits all its decimal places.
+COUNT_TYPE = "decimal(13,0)"
 
 
 def compress(values: DataFrame, value: str = "v", raw: str | None = "raw") -> DataFrame:
@@ -71,21 +71,19 @@ def kth_smallest(distinct: DataFrame, value: str,
 
     ``distinct`` holds one row per distinct (feature, value);
     ``ranks_for(n)`` gives the 1-based ranks wanted among a feature's n
-    values.  Small features are ranked whole; large ones only inside a
-    bracket of approximate quantiles (rank error at most n / 10000) that is
-    verified by counting, with the whole range as a fallback.
+    values.  They are ranked inside a bracket of approximate quantiles (rank
+    error at most n / 10000) that is verified by counting, with the whole
+    range as a fallback.
     """
     spark = distinct.sparkSession
     stats = {r["feature"]: r for r in distinct.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi")).collect()}
     wanted = {f: sorted(set(ranks_for(s["n"]))) for f, s in stats.items()}
-    large = {f: rs for f, rs in wanted.items() if stats[f]["n"] > SMALL_GROUP}
     quantiles: dict[str, dict[float, object]] = {}
-    if large:
-        probs = sorted({min(1.0, max(0.0, r / stats[f]["n"] + side * BRACKET))
-                        for f, rs in large.items() for r in rs for side in (-1, 1)})
-        for row in (distinct.where(F.col("feature").isin(list(large))).groupBy("feature")
-                    .agg(F.percentile_approx(value, probs, 10000).alias("q")).collect()):
+    probs = sorted({min(1.0, max(0.0, r / stats[f]["n"] + side * BRACKET))
+                    for f, rs in wanted.items() for r in rs for side in (-1, 1)})
+    if probs:
+        for row in distinct.groupBy("feature").agg(F.percentile_approx(value, probs, 10000).alias("q")).collect():
             quantiles[row["feature"]] = dict(zip(probs, row["q"]))
     result: dict[str, dict[int, object]] = {f: {} for f in wanted}
     pending = dict(wanted)
@@ -94,7 +92,7 @@ def kth_smallest(distinct: DataFrame, value: str,
         for f, ranks in pending.items():
             s = stats[f]
             for r in ranks:
-                if attempt == 0 and f in quantiles:
+                if attempt == 0:
                     n = s["n"]
                     lo = quantiles[f][min(1.0, max(0.0, r / n - BRACKET))]
                     hi = quantiles[f][min(1.0, max(0.0, r / n + BRACKET))]
@@ -215,7 +213,7 @@ def lloyd(distinct: DataFrame, value: str, centres: dict[str, list],
 
 def _round_stats(distinct, value, centres, sum_type, with_raw):
     cluster = _cluster_column(f"`{value}`", centres)
-    aggs = [F.sum(F.col(value).cast(sum_type) * F.col("cnt")).alias("vsum"),
+    aggs = [F.sum(F.col(value).cast(sum_type) * F.col("cnt").cast(COUNT_TYPE)).alias("vsum"),
             F.sum("cnt").alias("members")]
     if with_raw:
         aggs += [F.sum("raw_sum").alias("raw_sum"), F.sum("raw_abs_sum").alias("raw_abs_sum")]

@@ -39,28 +39,29 @@ def rows_of_day(rows: DataFrame, day: dt.date, column: str = "fetched_at") -> Da
     return rows.where((F.col(column) >= wall_clock(start)) & (F.col(column) < wall_clock(end)))
 
 
-def failed_days(rows: DataFrame) -> DataFrame:
-    """Run days with any listing row whose status is not success."""
-    return rows.where(F.col("status") != SUCCESS).select("run_date").distinct()
+def failed_days(feed: DataFrame) -> DataFrame:
+    """Run days with any landed row whose status is not success."""
+    return feed.where(F.col("status") != SUCCESS).select(F.to_date("fetched_at").alias("run_date")).distinct()
 
 
-def successful_run_rows(rows: DataFrame) -> DataFrame:
-    """Listing rows of run days that did not fail; a failed day gives nothing.
+def without_failed_days(rows: DataFrame, feed: DataFrame) -> DataFrame:
+    """``rows`` of run days whose listing in ``feed`` did not fail.
 
     The failed-day list holds at most one row per calendar day, so it is
     broadcast.
     """
-    return rows.join(F.broadcast(failed_days(rows)), "run_date", "left_anti")
+    return rows.join(F.broadcast(failed_days(feed)), "run_date", "left_anti")
 
 
 def is_stable_pool(symbols=STABLE_SYMBOLS, min_tvl: float = MIN_TVL_USD) -> Column:
-    """The stablecoin filter; a null in any tested column fails it."""
-    return F.coalesce(
-        (F.col("status") == SUCCESS)
-        & F.col("symbol").isin(*symbols)
-        & (F.col("tvlUsd") > F.lit(min_tvl))
-        & F.col("apy").isNotNull() & (F.col("apy") != 0),
-        F.lit(False))
+    """The stablecoin filter, for ``where``: a null in any tested column fails it.
+
+    A plain conjunction, so that every part reaches the Parquet reader.
+    """
+    return ((F.col("status") == SUCCESS)
+            & F.col("symbol").isin(*symbols)
+            & (F.col("tvlUsd") > F.lit(min_tvl))
+            & (F.col("apy") != 0))
 
 
 def keep_stable_pools(rows: DataFrame, symbols=STABLE_SYMBOLS, min_tvl: float = MIN_TVL_USD) -> DataFrame:

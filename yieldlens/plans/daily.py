@@ -88,8 +88,8 @@ def applied_days(wh: Warehouse) -> set[dt.date]:
 
 def run_days(landing: Landing, start: dt.date, end: dt.date) -> list[dt.date]:
     """Landed listing days in [start, end], in order."""
-    rows = (staging.listing(landing).where(F.col("run_date").between(F.lit(start), F.lit(end)))
-            .select("run_date").distinct().collect())
+    rows = (landing.pool_feed().select(F.to_date("fetched_at").alias("run_date")).distinct()
+            .where(F.col("run_date").between(F.lit(start), F.lit(end))).collect())
     return sorted(r["run_date"] for r in rows)
 
 

@@ -26,30 +26,21 @@ class RunFailed(RuntimeError):
     """The day's pool listing envelope was not successful; nothing is written."""
 
 
-def listing(landing: Landing) -> DataFrame:
-    return pools.listing_rows(landing.pool_feed())
-
-
-def listing_of_day(landing: Landing, day: dt.date) -> DataFrame:
-    return pools.listing_rows(pools.rows_of_day(landing.pool_feed(), day))
-
-
 def check_listing_day(landing: Landing, day: dt.date) -> None:
     """Fail the run when any listing row of the day is not a success."""
-    bad = listing_of_day(landing, day).where(F.col("status") != pools.SUCCESS).limit(1).count()
-    if bad:
+    if not pools.failed_days(pools.rows_of_day(landing.pool_feed(), day)).isEmpty():
         raise RunFailed(f"pool listing of {day} has a non-success envelope")
 
 
 def kept_pools_of_day(landing: Landing, day: dt.date) -> DataFrame:
-    return pools.keep_stable_pools(listing_of_day(landing, day))
+    """Stable pools listed on ``day``; filtered in the scan, so only kept rows are shuffled."""
+    return pools.listing_rows(pools.keep_stable_pools(pools.rows_of_day(landing.pool_feed(), day)))
 
 
 def kept_pools_all_days(landing: Landing, skip_failed_days: bool = True) -> DataFrame:
-    rows = listing(landing)
-    if skip_failed_days:
-        rows = pools.successful_run_rows(rows)
-    return pools.keep_stable_pools(rows)
+    feed = landing.pool_feed()
+    kept = pools.listing_rows(pools.keep_stable_pools(feed))
+    return pools.without_failed_days(kept, feed) if skip_failed_days else kept
 
 
 def _single_listing_per_day(kept: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Scans of the landed responses.
 
-Each landed table is one Parquet dataset below a landing folder
-(``<landing>/<name>.parquet``).  Every scan declares its schema, so a missing
+A landed table is everything named ``<name>*.parquet`` in a landing folder:
+single files and folders of part files.  Every scan declares its schema, so a missing
 or retyped column fails fast instead of being inferred, and Catalyst can push
 filters and column pruning into the Parquet reader.
 """
@@ -35,6 +35,11 @@ STAGED_POOLS = StructType([
 ])
 
 
+def landed_files(root: str, name: str) -> str:
+    """The pattern that all files and folders of a landed table match, for batch and stream readers."""
+    return f"{root.rstrip('/')}/{name}*.parquet"
+
+
 @dataclass(frozen=True)
 class Landing:
     """A folder of landed responses: pool listings, history, token documents."""
@@ -43,7 +48,7 @@ class Landing:
     root: str
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(landed_files(self.root, name))
 
     def pool_feed(self) -> DataFrame:
         return self._read("pool_feed", schemas.POOL_FEED)

@@ -1,6 +1,6 @@
 """Streams from a landing folder into insert-once tables.
 
-New landed files named ``<table>*.parquet`` in the landing folder are read as
+New landed files, alone or in folders named ``<table>*.parquet``, are read as
 a file stream with a declared schema.  Each micro-batch picks one winner per
 key inside the batch and inserts only keys the target does not hold yet
 (an anti-join restricted to the batch's days, which the day partitioning of
@@ -25,6 +25,7 @@ from yieldlens.operators.dedup import first_per_key
 from yieldlens.operators.pools import is_stable_pool
 from yieldlens.operators.tokens import PRICE_CHANGES
 from yieldlens.sources import schemas
+from yieldlens.sources.landed import landed_files
 
 
 @dataclass(frozen=True)
@@ -39,10 +40,10 @@ class StreamTarget:
 
 def read_landed_stream(spark: SparkSession, landing_dir: str, table: str, schema: StructType,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir)
+    return reader.parquet(landed_files(landing_dir, table))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -51,11 +52,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _read_target(spark: SparkSession, target: StreamTarget) -> DataFrame:
+def read_target(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """The stored rows; an absent folder means nothing is stored yet, other errors surface."""
     if not _exists(spark, target.path):
         return spark.createDataFrame([], target.schema)
-    return spark.read.schema(target.schema).option("basePath", target.path).parquet(target.path)
+    stored = spark.read.schema(target.schema).option("basePath", target.path).parquet(target.path)
+    return stored.select(*target.schema.fieldNames())
 
 
 def insert_new_keys(batch: DataFrame, target: StreamTarget) -> None:
@@ -66,7 +68,7 @@ def insert_new_keys(batch: DataFrame, target: StreamTarget) -> None:
         days = [r[0] for r in batch.select(target.day_column).distinct().collect()]
         if not days:
             return
-        stored = _read_target(spark, target).where(F.col(target.day_column).isin(days)).select(*target.keys)
+        stored = read_target(spark, target).where(F.col(target.day_column).isin(days)).select(*target.keys)
         new = batch.join(stored, list(target.keys), "left_anti")
         # Rebalance by day: files group by partition, and adaptive execution
         # splits a day holding a large share of the batch across tasks.
