@@ -29,7 +29,12 @@ WORD_BYTES = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 # Each token first compares its groups with one of them; there are so many ways to choose it, and rounds.
 LEADERS = 8
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
+
+# A task that lists prefixes remembers so many sets, to skip their copies.
+MOST_REMEMBERED = 500_000
+# A shingle is frequent if its bucket of the frequency table holds so many times the usual count.
+FREQUENT = 16
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -61,15 +66,21 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.min(F.struct("doc_id", "text_hash")).alias("one"), F.min("doc_id").alias("doc_id"))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = common.value
+        counts, listed = common.value, set()
+        frequent = FREQUENT * (1 + counts.mean())
         for batch in batches:
             out, waiting = [], 0
             for _, shingles in shingle_sets(batch.column("text"), words):
-                n = len(shingles)
+                n, key = len(shingles), set_key(shingles)
+                if key in listed:
+                    continue
+                if len(listed) == MOST_REMEMBERED:
+                    listed.clear()
+                listed.add(key)
                 length = n - -(-num * n // den) + 1
                 frequency = counts[(shingles & np.uint64(len(counts) - 1)).astype(np.int64)]
                 rare = np.lexsort((shingles, frequency))[:length]
-                out.append((shingles[rare].view(np.int64), set_key(shingles), n, length))
+                out.append((shingles[rare].view(np.int64), np.where(frequency[rare] > frequent, key, 0), key, n, length))
                 waiting += length
                 if waiting > 200_000:
                     yield _prefix_rows(out)
@@ -77,13 +88,13 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             if out:
                 yield _prefix_rows(out)
 
-    tokens = rows.select("text").mapInArrow(prefixes, "token long, set_key long, n int, pos int")
-    by_token = Window.partitionBy("token")
-    ordered = by_token.orderBy("set_key")
+    tokens = rows.select("text").mapInArrow(prefixes, "token long, part long, set_key long, n int, pos int")
+    # Tokens of one set only find no partner and go.  Frequent ones all stay, each set in a part of its own, so that their sets need not meet in one task.
+    together = Window.partitionBy("token", "part")
     shared = saved(
-        tokens.withColumn("previous", F.lag("set_key").over(ordered))
-        .withColumn("low", F.min("set_key").over(by_token)).withColumn("high", F.max("set_key").over(by_token))
-        .where("low != high and (previous is null or previous != set_key)").select("token", "set_key", "n", "pos"))
+        tokens.withColumn("previous", F.lag("set_key").over(together.orderBy("set_key")))
+        .withColumn("low", F.min("set_key").over(together)).withColumn("high", F.max("set_key").over(together))
+        .where("(part != 0 or low != high) and (previous is null or previous != set_key)").select("token", "set_key", "n", "pos"))
 
     def possible(a_n: Column, a_pos: Column, b_n: Column, b_pos: Column) -> Column:
         """Whether sets of these sizes can be similar enough, their first common shingle being at these positions."""
@@ -122,21 +133,22 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         compared = beside(likely, lambda s: s.view(np.int64), "long")
         return saved(compared.where(both * (num + den) >= (F.size("left") + F.size("right")) * num).select("a", "b").distinct())
 
-    def apart(links: DataFrame) -> DataFrame:
-        """``shared`` with each group's component so far, without tokens that lie inside one component."""
-        placed = shared.join(components(links).withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    def apart(placed: DataFrame, links: DataFrame) -> DataFrame:
+        """``placed`` with each group's component by now, without tokens that lie inside one component."""
+        found = components(links).toDF("set_key", "found")
+        placed = placed.join(found, "set_key", "left").withColumn("component", F.coalesce("found", "set_key")).drop("found")
         spread = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        return placed.join(spread.select("token"), "token")
+        return saved(placed.join(spread.select("token"), "token"))
 
     placed, links = shared.withColumn("component", F.col("set_key")), None
     for turn in range(STAR_ROUNDS):
-        first = F.first(F.struct("set_key", "n", "pos", "component")).over(
-            by_token.orderBy(F.xxhash64(F.lit(turn), "set_key", F.pmod("token", F.lit(LEADERS))), "set_key"))
-        stars = verified(placed.withColumn("first", first).where("component != first.component")
+        order = F.xxhash64(F.lit(turn), "set_key", F.pmod("token", F.lit(LEADERS)))
+        first = placed.groupBy("token").agg(F.min(F.struct(order.alias("order"), "set_key", "n", "pos", "component")).alias("first"))
+        stars = verified(placed.join(first, "token").where("component != first.component")
                          .where(possible(F.col("first.n"), F.col("first.pos"), F.col("n"), F.col("pos")))
                          .select(F.least("set_key", "first.set_key").alias("a"), F.greatest("set_key", "first.set_key").alias("b")))
         links = stars if links is None else links.union(stars)
-        placed = apart(links)
+        placed = apart(placed, links)
     x, y = placed.alias("x"), placed.alias("y")
     rest = verified(
         x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.set_key") < F.col("y.set_key"))
@@ -177,7 +189,7 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def _prefix_rows(found: list[tuple]) -> pa.RecordBatch:
-    tokens, keys, sizes, lengths = zip(*found)
+    tokens, parts, keys, sizes, lengths = zip(*found)
     return pa.RecordBatch.from_pydict({
-        "token": np.concatenate(tokens), "set_key": np.repeat(np.array(keys, np.int64), lengths),
+        "token": np.concatenate(tokens), "part": np.concatenate(parts), "set_key": np.repeat(np.array(keys, np.int64), lengths),
         "n": np.repeat(np.array(sizes, np.int32), lengths), "pos": np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])})
