@@ -67,6 +67,15 @@ def daily_increment(landing: Landing, wh: Warehouse, day: dt.date,
     ``history_grain='pool'`` keeps one history row per pool and day instead
     of a copy per snapshot, for warehouses that live for many days.
     """
+    unscored = load_and_score(landing, wh, day, load_ts, history_grain)
+    refresh_marts(wh, day, history_grain)
+    log_run(wh, day)
+    return unscored
+
+
+def load_and_score(landing: Landing, wh: Warehouse, day: dt.date, load_ts: dt.datetime | None = None,
+                   history_grain: str = "snapshot", replace_scores: bool = False) -> DataFrame:
+    """The daily run up to the marts; returns unscored snapshots."""
     wh.create_layers()
     # Rows left in staging by a run that stopped part-way belong to that run; a
     # new run starts from empty staging so they are never migrated under its date.
@@ -74,15 +83,16 @@ def daily_increment(landing: Landing, wh: Warehouse, day: dt.date,
     load_staging(landing, wh, day, load_ts)
     migrate_to_detail(wh, day, history_grain)
     clear_staging(wh)
-    unscored = score_reward_tokens(wh, day)
-    refresh_marts(wh, day, history_grain)
+    return score_reward_tokens(wh, day, replace=replace_scores)
+
+
+def log_run(wh: Warehouse, day: dt.date) -> None:
     wh.append("audit", "run_log", wh.spark.createDataFrame(
         [(day, dt.datetime.now().replace(microsecond=0))], "run_date date, finished_at timestamp_ntz"))
-    return unscored
 
 
 def applied_days(wh: Warehouse) -> set[dt.date]:
-    """Run days whose daily run finished (the last step writes the run log)."""
+    """Run days in the run log: loaded and scored."""
     return {r["run_date"] for r in wh.read("audit", "run_log").select("run_date").distinct().collect()}
 
 
@@ -98,8 +108,11 @@ def backfill_daily_runs(landing: Landing, wh: Warehouse, start: dt.date, end: dt
     """Apply the daily run for each landed day of a range, in order.
 
     Days already applied are skipped, so a backfill stopped part-way resumes
-    at the first day not yet applied.  A day whose listing failed is
-    reported and skipped.  Returns (day, outcome) per day.
+    at the first day not yet applied; scores that the stopped run left for
+    that day are replaced.  A day whose listing failed is reported and
+    skipped.  Both marts are built once, for the last applied day, also when
+    nothing was left to apply: a stop may have left them behind.  Returns
+    (day, outcome) per day.
     """
     done = applied_days(wh)
     outcomes = []
@@ -108,11 +121,15 @@ def backfill_daily_runs(landing: Landing, wh: Warehouse, start: dt.date, end: dt
             outcomes.append((day, "already_applied"))
             continue
         try:
-            daily_increment(landing, wh, day, history_grain=history_grain)
+            load_and_score(landing, wh, day, history_grain=history_grain, replace_scores=True)
+            log_run(wh, day)
             outcomes.append((day, "applied"))
         except staging.RunFailed:
             clear_staging(wh)
             outcomes.append((day, "failed"))
+    applied = [day for day, outcome in outcomes if outcome != "failed"]
+    if applied:
+        refresh_marts(wh, applied[-1], history_grain)
     return outcomes
 
 

@@ -131,12 +131,13 @@ def rate_snapshots(snapshots: DataFrame, model: TokenScores, keys=("contract_add
     return rated.withColumn("rew_token_coef", coef_from_ratings(rated))
 
 
-def score_reward_tokens(wh, day, stability_order: str = "abs_mean"):
+def score_reward_tokens(wh, day, stability_order: str = "abs_mean", replace: bool = False):
     """Rate every stored token snapshot and append dated score rows.
 
     Each run refits over all stored snapshots and appends a full set of rows
     without a key, so repeated runs repeat scores (and the pool coefficient
-    averages over all of them).  Snapshots that cannot be scored because their
+    averages over all of them); ``replace`` drops the day's earlier rows instead,
+    as those of a run that stopped part-way.  Snapshots that cannot be scored because their
     market cap is missing are reported among the rejected rows and returned.
     """
     snapshots = wh.read("dds", "reward_tokens")
@@ -149,7 +150,8 @@ def score_reward_tokens(wh, day, stability_order: str = "abs_mean"):
         return unscorable(snapshots)
     model = fit_scores(snapshots, stability_order)
     rows = rate_snapshots(snapshots, model, keys=("id",))
-    wh.append("dds", "reward_tokens_clusters",
-              rows.select(F.col("id").alias("rew_token_id"), *[c for c in rows.columns if c != "id"],
-                          F.lit(day).alias("date_")))
+    write = wh.replace_days if replace else wh.append
+    write("dds", "reward_tokens_clusters",
+          rows.select(F.col("id").alias("rew_token_id"), *[c for c in rows.columns if c != "id"],
+                      F.lit(day).alias("date_")))
     return unscorable(snapshots)

@@ -167,6 +167,12 @@ class Warehouse:
     def overwrite(self, layer: str, name: str, df: DataFrame) -> None:
         self._writer(df, layer, name, "overwrite")
 
+    def replace_days(self, layer: str, name: str, df: DataFrame) -> None:
+        """Overwrite the days that ``df`` has rows for; other days of the date-partitioned table stay."""
+        schema = self.schema(layer, name)
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_").parquet(self.path(layer, name))
+
     def truncate(self, layer: str, name: str) -> None:
         self.overwrite(layer, name, self.spark.createDataFrame([], self.schema(layer, name)))
 
