@@ -4,6 +4,8 @@ import pytest
 
 from tests.golden import DAY1, DAY2, write_landing
 from yieldlens.jobs import detail, runs
+from yieldlens.jobs.common import fresh_warehouse, landing
+from yieldlens.plans import daily
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +32,16 @@ def test_backfill_resumes(spark, landing_dir):
                     (DAY1, "already_applied", 2), (DAY2, "already_applied", 2)]
 
 
+def test_stop_after_scoring_leaves_no_second_scores(spark, landing_dir):
+    land, wh = landing(spark, landing_dir), fresh_warehouse(spark)
+    daily.load_and_score(land, wh, DAY1)
+    once = sorted(wh.read("dds", "reward_tokens_clusters").collect())
+    assert once and not daily.applied_days(wh)
+    assert daily.backfill_daily_runs(land, wh, DAY1, DAY1) == [(DAY1, "applied")]
+    assert sorted(wh.read("dds", "reward_tokens_clusters").collect()) == once
+    assert wh.count("cdm", "main_datamart") > 0
+
+
 def test_daily_increment_reports_counts(spark, landing_dir):
     counts = {r["table_name"]: r["rows"] for r in runs.daily_increment(spark, landing_dir).collect()}
     assert counts["dds_pools"] == 5 and counts["main_datamart"] == 4 and counts["stg_pools"] == 0
