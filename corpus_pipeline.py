@@ -36,11 +36,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Of repeated rows one stays.  Texts without words are no copies of each other.
     """
     found = jaccard_components(docs)
-    rows = found.groupBy("doc_id", "text_hash").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"), F.max("n_shingles").alias("n_shingles"))
-    best = rows.where("n_shingles > 0").groupBy(F.col("component_id").alias("component")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("best"))
-    kept = rows.join(best, rows.component_id.eqNullSafe(best.component), "left").where(
-        (F.col("n_shingles") == 0) | F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("text_hash") == F.col("best.text_hash")))
-    kept = kept.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), ((F.col("rows") > 1) & (F.col("n_shingles") > 0)).alias("_repeated"))
+    rows = found.groupBy("doc_id", "text_hash").agg(F.count("*").alias("rows"), F.min("component_key").alias("family"))
+    alone = F.col("family").isNull()
+    best = rows.groupBy("family", F.when(alone, F.col("doc_id")).alias("id"), F.when(alone, F.col("text_hash")).alias("hash")).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "rows")).alias("best"))
+    kept = best.select(F.col("best.doc_id").alias("_id"), F.col("best.text_hash").alias("_hash"), ((F.col("best.rows") > 1) & ~alone).alias("_repeated"))
     chosen = _of(docs, kept)
     repeated = chosen.where("_repeated").dropDuplicates(["_id", "_hash"])
     return chosen.where("not _repeated").union(repeated).select("doc.*")

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from yieldlens.llm.chat_template import CONTROL, TemplateError, compile_template, escape, fold, format_conversations, parse, read_turns, Text, unescape
 from yieldlens.llm.decontaminate import benchmark_hits, words_hit
 from yieldlens.llm.jaccard_join import jaccard_components
@@ -52,6 +53,15 @@ def test_jaccard_components_equal_brute_force(docs):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in jaccard_components(docs).collect()) == expected
 
 
+def test_one_document_stays_of_each_family_whatever_its_ids(spark):
+    near = prose(24, 120).split()
+    near[7] = "changed"
+    unlike = [(None, prose(20, 60)), (None, prose(21, 60)), (1, prose(22, 60)), (1, prose(23, 60)), (2, prose(24, 120)), (None, None), (3, "")]
+    copies = [(None, prose(20, 60)), (1, prose(22, 60)), (5, " ".join(near)), (None, prose(23, 60).upper())]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(unlike + copies, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, unlike))
+
+
 def test_passages_are_cut_once_and_other_text_stays(docs):
     before = {r.doc_id: r.text for r in docs.collect()}
     after = {r.doc_id: r for r in dedup_passages(docs).collect()}

@@ -39,13 +39,15 @@ FREQUENT = 16
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                        similarity: tuple[int, int] = (3, 4)) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles, component_id, text_hash.
+    """One row per row of ``docs``: doc_id, n_shingles, component_id, component_key, text_hash.
 
     Texts are compared by their sets of ``words``-word shingles, with A-Z lower-cased; a text of
     fewer words is one shingle.  Two link if their Jaccard similarity is at least the fraction
     ``similarity``.  ``component_id`` is the smallest id reachable over links.  Null, empty and
     blank texts have no shingles and link with nothing.  Repeated rows each get a row.  Rows
     without an id join groups but never name them; a group of such rows alone has a null id.
+    ``component_key`` tells all groups apart, also those without an id or with the same one; it is
+    null for rows without shingles.
     ``text_hash`` (see ``hashing.text_hash``) tells rows apart that share an id.
     """
     num, den = similarity
@@ -159,10 +161,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     named = groups.select("set_key", "doc_id").join(linked, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    names = named.select("set_key", "component").join(names, "component").select("set_key", "component_id")
+    names = named.select("set_key", "component").join(names, "component").select("set_key", "component_id", F.col("component").alias("component_key"))
     return members.join(names, "set_key", "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"),
-        F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "text_hash")
+        F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "component_key", "text_hash")
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
