@@ -156,6 +156,10 @@ def test_disguised_words_and_held_out_toxicity(spark):
     odd = [prose(5000, 50) + " gr0bn1k", prose(5001, 50) + " f u l m e r t", prose(5002, 50), "", None]
     scores = [r.s for r in spark.createDataFrame([(t,) for t in odd], "text string").coalesce(1).select(toxicity_score(model, spark)("text").alias("s")).collect()]
     assert [s >= 0.7 for s in scores] == [True, True, False, False, False]
+    written = {"b a d e n g r o b n i k": "grobnik", "x " + "b a d e n " * 9 + "f u l m e r t": "fulmert", "+iden": "tiden", "g g o": "ggo", "gr" + "0" * 50 + "bnik": "grobnik"}
+    assert {text: word for text, word in written.items() if word not in decoder.words(text)} == {}
+    hidden = [f"{prose(k, 30)} {' '.join(prose(k + 50, 2).replace(' ', ''))} g r o b n i k" for k in range(6000, 6010)]
+    assert all(model.probability(model.evidence(t)) >= 0.7 for t in hidden)
 
 
 def test_held_out_quality(spark):

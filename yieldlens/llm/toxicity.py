@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,15 +28,18 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou"}
 SYMBOLS = 28  # between words, a-z, any other letter
 CODE_BITS = 15
-SHORTEST, LONGEST_STEM, LONGEST_WORD = 3, 10, 40
-SEPARATORS = ".-_*·"
-MOST_KNOWN = 200_000  # words whose weights a task remembers
+SHORTEST, LONGEST_STEM, LONGEST_KNOWN = 3, 10, 40
+NO_SEPARATORS = {ord(c): None for c in ".-_*·"}
+MOST_KNOWN = 200_000  # words of up to LONGEST_KNOWN characters whose weights a task remembers
 
 _CODES = np.zeros(256, np.uint64)
 _CODES[97:123] = _CODES[65:91] = np.arange(1, 27)
 _CODES[128:] = 27
 _ODD = re.compile(r"[^\W\d_]*(?:[\d@$!|+(€*.\-_·]|(.)\1\1)")
 _EDGES = re.compile(r"^[^\w@$€]+|(?:[^\w@$€]|([^\w])\1\1*)+$")
+_END = re.compile(r"(?:[^\w@$€]|([^\w])\1\1*)+$")
+_NO_LETTERS = re.compile(r"^[^\w@$!|+(€*]+|[^\w@$!|+(€*]+$")
+_TWICE = re.compile(r"(.)\1")
 _APART = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 _LETTERS_APART = re.compile(r"\w(?:[.\-_*·]\w){2,}")
 
@@ -51,6 +55,9 @@ def letter_sequences(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return counts[:SYMBOLS ** 3].reshape(SYMBOLS, SYMBOLS, SYMBOLS)
 
 
+NOTHING: dict[str, float] = {}  # shared by all words without weight
+
+
 class Decoder:
     """Restores disguised words under a character language model."""
 
@@ -58,49 +65,85 @@ class Decoder:
         smooth = counts + 0.1
         self.costs = (np.log(smooth.sum(2, keepdims=True)) - np.log(smooth)).tolist()
 
-    def restore(self, written: str) -> str:
-        """The likeliest plain word for a disguised one."""
-        if _LETTERS_APART.fullmatch(written):
-            written = written.translate({ord(c): None for c in SEPARATORS})
-        paths = {(0, 0): (0.0, "")}
-        for run in re.finditer(r"(.)\1*", written[:LONGEST_WORD]):
-            letter, length = run[1], len(run[0])
-            repeats = (1, 2) if length > 1 else (1,)
-            ahead: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, word) in paths.items():
-                for meant in STANDS_FOR.get(letter, letter):
-                    c = _symbol(meant)
-                    for n in repeats:
-                        x, y, total = a, b, cost
-                        for _ in range(n):
+    def restore(self, written: str, apart: bool = False, stretched: int = 2) -> str:
+        """The likeliest plain word for a disguised one; for letters set ``apart``, words with spaces between them.
+
+        A letter written at least ``stretched`` times in a row may stand for one.
+        """
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+        for run in re.finditer(r"(.)\1*", written, re.DOTALL):
+            ahead: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for meant in STANDS_FOR.get(run[1], run[1]):
+                for form in _forms(meant, len(run[0]), apart, stretched):
+                    symbols = [_symbol(c) for c in form]
+                    for (x, y), (total, before) in paths.items():
+                        for c in symbols:
                             total += self.costs[x][y][c]
                             x, y = y, c
                         if (x, y) not in ahead or total < ahead[x, y][0]:
-                            ahead[x, y] = (total, word + meant * n)
+                            ahead[x, y] = (total, (before, form))
             paths = ahead
-        return min((cost + self.costs[a][b][0], word) for (a, b), (cost, word) in paths.items())[1]
-
-    def spaced_words(self, text: str, written: set[str]) -> Iterable[str]:
+        _, path = min(((cost + (self.costs[a][b][0] if b else 0.0), path) for (a, b), (cost, path) in paths.items()), key=lambda p: p[0])
+        forms = []
+        while path:
+            path, form = path
+            forms.append(form)
+        return "".join(reversed(forms)).strip()
+
+    def spaced_words(self, text: str, written: set[str]) -> set[str]:
         """Words of a text whose letters stand apart; ``written`` is all that white space separates."""
-        if sum(len(w) == 1 for w in written) > 2:
-            return [self.restore(m[0].replace(" ", "")) for m in _APART.finditer(text)]
-        return ()
+        if any(len(w) == 1 for w in written):
+            return {w for m in _APART.finditer(text) for w in self._joined(m[0].replace(" ", ""))}
+        return set()
 
     def words(self, text: str | None) -> set[str]:
         """The different words of a text, disguised ones restored."""
         text = (text or "").lower()
         written = set(text.split())
-        return {self.word(w) for w in written}.union(self.spaced_words(text, written))
+        return self.spaced_words(text, written).union(*map(self.readings, written))
+
+    def readings(self, written: str) -> set[str]:
+        """All words that a written one may hold: signs at its edges may be letters or punctuation."""
+        if written.isalpha() and not _ODD.match(written):
+            return {written}
+        letters = _NO_LETTERS.sub("", written)
+        found = set()
+        for form in {_EDGES.sub("", written), _END.sub("", letters), letters}:
+            if _LETTERS_APART.fullmatch(form):
+                found |= self._joined(form.translate(NO_SEPARATORS))
+            elif word := self._plain(form):
+                found |= {word, self.restore(form, stretched=3)} if _TWICE.search(form) and _ODD.match(form) else {word}
+        return found
+
+    def _joined(self, letters: str) -> set[str]:
+        """Words that letters set apart may spell, as one word and as several."""
+        return {self.restore(letters), *self.restore(letters, True).split(), *self.restore(letters, True, 3).split()}
 
     def word(self, written: str) -> str:
+        """The plain form of a written word, without the signs at its edges."""
         if written.isalpha() and not _ODD.match(written):
             return written
-        written = _EDGES.sub("", written)
-        if not written or written.isdigit() or len(written) > LONGEST_WORD or not any(map(str.isalpha, written)):
+        return self._plain(_EDGES.sub("", written))
+
+    def _plain(self, written: str) -> str:
+        if not written or written.isdigit() or not any(map(str.isalpha, written)):
             return ""
+        if _LETTERS_APART.fullmatch(written):
+            return self.restore(written.translate(NO_SEPARATORS))
         return self.restore(written) if _ODD.match(written) else written
 
 
+@lru_cache(maxsize=10_000)
+def _forms(letter: str, length: int, apart: bool, stretched: int) -> tuple[str, ...]:
+    """What a letter written ``length`` times may mean; set ``apart``, a word may end after each."""
+    forms = [letter * n for n in (1, 2) if n == length or n < length >= stretched or n == 2 < length]
+    if apart and length > 1:
+        forms += [f"{letter * a} {letter * b}" for a in (1, 2) for b in (1, 2) if a + b <= length]
+    if apart:
+        forms += [f + " " for f in forms]
+    return tuple(forms)
+
+
 def _symbol(letter: str) -> int:
     return ord(letter) - 96 if "a" <= letter <= "z" else 27 if letter.isalpha() else 0
 
@@ -120,7 +163,7 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float = 0.0
     slope: float = 0.0
-    known: dict[str, tuple[str, float] | None] = field(default_factory=dict)
+    known: dict[str, dict[str, float]] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": {}}
@@ -131,13 +174,20 @@ class ToxicityModel:
         written = set(text.split())
         if len(self.known) > MOST_KNOWN:
             self.known.clear()
-        for new in written.difference(self.known):
-            word = self.decoder.word(new)
-            self.known[new] = (word, self.weight(word)) if self.weight(word) else None
-        found = dict(filter(None, map(self.known.get, written)))
-        found |= {w: self.weight(w) for w in self.decoder.spaced_words(text, written)}
+        found: dict[str, float] = {}
+        for w in written:
+            weights = self.known.get(w)
+            if weights is None:
+                weights = self.weighed(self.decoder.readings(w)) or NOTHING
+                if len(w) <= LONGEST_KNOWN:
+                    self.known[w] = weights
+            found |= weights
+        found |= self.weighed(self.decoder.spaced_words(text, written))
         return math.log1p(sum(w * w for w in found.values()))
 
+    def weighed(self, words: Iterable[str]) -> dict[str, float]:
+        return {w: weight for w in words if (weight := self.weight(w))}
+
     def weight(self, word: str) -> float:
         return max((self.weights.get(s, 0.0) for s in stems(word)), default=0.0)
 
