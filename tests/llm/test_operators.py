@@ -119,6 +119,10 @@ def test_urls(spark):
     assert [(r.h, r.p) for r in rows] == [u[1:] for u in urls]
     assert [(r.j.rule, r.j.verdict) for r in rows] == [("b.org/es/", "block"), (None, "allow"), (None, "block"), (None, "block"), (None, "allow")]
     assert count_terms("http://alphabet.com/free-freed", SPAM) == (0, 1)
+    # Made-up addresses.
+    spam = ["http://best-betting-bonuses.test", "http://adult-films.test", "http://ad-tracker.test/p", "http://sportwetten.test", "http://x.test/казино"]
+    plain = ["http://essex.test/classic-cars", "http://news.test/2024/free-press", "http://shop.test/sale", "http://cooking.test/shiitake"]
+    assert [min(2, 2 * strict + soft) == 2 for strict, soft in (count_terms(u, SPAM) for u in spam + plain)] == [True] * 5 + [False] * 4
 
 
 def test_templates_round_trip(spark):

@@ -38,9 +38,50 @@ class Rule:
         return self.host + self.path
 
 
+def _words(*lines: str) -> tuple[str, ...]:
+    return tuple(dict.fromkeys(" ".join(lines).split()))
+
+
+# One of these alone rejects an address.
+ADULT = _words(
+    "adult adults bdsm blowjob blowjobs bukkake camgirl camgirls camsex creampie cuckold cumshot cumshots deepthroat dildo dildos escort escorts",
+    "fetish fetishes gangbang gangbangs handjob hardcore-sex hentai hookers hotsex livesex masturbation milf milfs naked-girls nsfw nudes onlyfans-leaks orgasm orgasms orgy",
+    "porn porno pornhub pornos pornographic pornography pornstar pornstars sexcam sexcams sexchat sexdating sexo sexshop sextape sexting sexvideo sexvideos sexy-girls shemale shemales",
+    "slut sluts softcore striptease strippers swingers threesome threesomes upskirt webcamsex xnxx xrated xvideos xxx xxxvideos",
+    "erotik erotika erotisch fkk huren pornofilme sexfilme nackt nutten",  # German
+    "baise branlette escorte escortes porno-gratuit putes salope salopes",  # French
+    "culos follando mamadas pornografia prostitutas putas tetas zorras",  # Spanish
+    "buceta gostosas pornografico scopare troie zoccole puttane",  # Portuguese, Italian
+    "seks sekswerk sikis porr knulla dupeczki cipki ruchanie",  # Dutch, Turkish, Swedish, Polish
+    "порно секс эротика проститутки шлюхи 色情 成人 エロ アダルト 야동")  # Russian, Chinese, Japanese, Korean
+GAMBLING = _words(
+    "casino casinos gambling jackpots roulette sportsbook sportsbooks slotmachine slotmachines bookmaker bookmakers bookies baccarat",
+    "spielautomaten spielothek sportwetten tragamonedas apuestas apostas scommesse tragaperras kasino kasyno kumarhane kumar togel judi казино 赌场 博彩 カジノ 카지노")
+DRUGS_SOLD = _words("viagra cialis levitra kamagra sildenafil tadalafil xenical phentermine")
+JUNK = _words("spam spammer spammers spamming malware phishing warez keygen keygens adserver adservers doubleclick clickbait popunder popunders")
+
+# Harmless alone, so two different ones are needed.
+OFFERS = _words(
+    "bargain bargains bonus bonuses buy cash cashback cheap cheaper cheapest clearance coupon coupons deal deals discount discounts discounted free freebie freebies",
+    "giveaway giveaways lowest offer offers prize prizes promo promos promotion promotions reward rewards sale sales voucher vouchers win winner winners winning",
+    "gratis kostenlos billig rabatt gutschein gewinn gewinnen gratuit gratuits promotions barato baratos descuento descuentos ofertas ganar gratuito sconto sconti offerte",
+    "desconto descontos korting goedkoop darmowe tanie бесплатно скидки")
+BETS = _words("bet bets bettor bettors betting blackjack bingo jackpot lottery lotteries lotto odds poker slot slots wager wagers wagering wetten wette pari paris-sportifs apuesta aposta ставки")
+MONEY = _words(
+    "loan loans lender lenders payday credit credits debt debts mortgage mortgages refinance insurance forex binary-options bitcoin crypto earn income rich millionaire",
+    "kredit kredite darlehen pret prestamo prestamos emprestimo prestiti кредит займ")
+ADS = _words(
+    "ad ads adv advert adverts advertise advertising advertisement advertisements adclick adclicks affiliate affiliates affiliation banner banners beacon click clicks clicktrack",
+    "pixel popup popups redirect redirects sponsor sponsored sponsors track tracker trackers tracking traffic werbung publicite publicidad pubblicita реклама")
+MEETINGS = _words(
+    "amateur amateurs babe babes bride brides cam cams dating erotic erotica girls hookup hookups horny hot kinky lingerie nude nudes nudity naked sex sexual sexy singles strip stripper teen teens topless webcam webcams",
+    "chicas desnudas rencontre rencontres partnersuche знакомства")
+REMEDIES = _words("diet diets pill pills pharmacy pharmacies meds prescription steroid steroids slimming weightloss supplement supplements apotheke farmacia pharmacie аптека")
+FAKES = _words("replica replicas fake fakes counterfeit knockoff knockoffs crack cracked cracks hack hacks hacked nulled serial serials torrent torrents farm farms backlink backlinks essay essays seo followers likes")
+
 SPAM = Vocabulary(
-    strict=("casino", "escort", "porn", "spam", "viagra", "xxx"),
-    soft=("bet", "bonus", "bride", "cheap", "deal", "farm", "free", "loan", "payday", "pills", "poker", "replica", "slots", "win"))
+    strict=ADULT + GAMBLING + DRUGS_SOLD + JUNK,
+    soft=tuple(w for w in dict.fromkeys(OFFERS + BETS + MONEY + ADS + MEETINGS + REMEDIES + FAKES) if w not in ADULT))
 
 
 def url_host(url: Column) -> Column:
