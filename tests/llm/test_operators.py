@@ -146,6 +146,13 @@ def test_licences(spark):
     found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id", "start").collect()
     assert [(r.doc_id, r.license) for r in found] == [(1, "MIT"), (1, "MIT"), (4, "CC-BY-NC-4.0")]
     assert rows[0][1][found[0].start:found[0].end] == "released under the MIT License"
+    standard = {
+        "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2", "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Unlicense": "This is free and unencumbered software released into the public domain."}
+    found = scan_licenses(spark.createDataFrame(list(standard.items()), "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((n, n) for n in standard)
     assert align("a x b c".split(), "a b y c".split()) == [(0, 0), (2, 1), (3, 3)]
 
 

@@ -11,36 +11,109 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Notices by which common public licences are granted.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-    "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
-_WORDS = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+_GPL = "This program is free software: you can redistribute it and/or modify it under the terms of the {%s} as published by the Free Software Foundation, either {version %s} of the License, or (at your option) any later version"
+_GPL_ONLY = "This program is free software; you can redistribute it and/or modify it under the terms of the {%s} {version %s} as published by the Free Software Foundation"
+
+
+def _gnu(name: str, version: str) -> tuple[str, ...]:
+    return (f"This work is licensed under the {{{name}}}, {{version {version}}}", f"licensed under the {{{name} v{version}}}",
+            _GPL % (name, version), _GPL_ONLY % (name, version))
+
 
+def _creative_commons() -> Iterator[tuple[str, tuple[str, ...]]]:
+    kinds = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+             "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+    for version in ("4.0", "3.0", "2.5", "2.0", "1.0"):
+        for short, long in kinds.items():
+            texts = [f"Licensed under {{CC {short} {version}}}", f"licensed under a {{Creative Commons {long} {version}}} International License",
+                     f"licensed under the {{Creative Commons {long} {version}}} License"]
+            if version != "4.0":
+                texts += [t.replace("NoDerivatives", "NoDerivs") for t in texts[1:] if "NoDerivatives" in t]
+            yield f"CC-{short}-{version}", tuple(texts)
 
-def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, coverage: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+# Notices by which common public licences are granted.  The words in braces tell a licence from its
+# relatives: they must all be there, one after the other.
+NOTICES = {
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
+    "Apache-2.0": ("Licensed under the {Apache License}, Version {2.0}", "Licensed under the {Apache 2.0} license"),
+    "Artistic-2.0": ("under the terms of the {Artistic License 2.0}", "under the terms of the {Artistic License} version {2.0}"),
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+            "Use of this source code is governed by a {BSD} style license that can be found in the LICENSE file", "Released under the {BSD} License"),
+    "BSL-1.0": ("Distributed under the {Boost Software License}, Version {1.0}",),
+    "CC0-1.0": ("To the extent possible under law, the author has {waived all copyright} and related or neighboring rights to this work",
+                "Released under {CC0 1.0} Universal", "Licensed under {CC0}", "dedicated to the public domain under {CC0}"),
+    **dict(_creative_commons()),
+    "EPL-1.0": ("made available under the terms of the {Eclipse Public License v1.0}",),
+    "EPL-2.0": ("made available under the terms of the {Eclipse Public License 2.0}", "made available under the terms of the {Eclipse Public License v. 2.0}"),
+    "GFDL": ("Permission is granted to copy, distribute and/or modify this document under the terms of the {GNU Free Documentation License}",),
+    "GPL-2.0": _gnu("GNU General Public License", "2"),
+    "GPL-3.0": _gnu("GNU General Public License", "3"),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "Released under the {ISC} License"),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
+    "MIT": ("Released under the {MIT} License", "Licensed under the {MIT} License"),
+    "MIT-text": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",),
+    "MPL-1.1": ("The contents of this file are subject to the {Mozilla Public License} Version {1.1}",),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}",),
+    "Unlicense": ("This is free and unencumbered software released into the {public domain}",),
+    "WTFPL": ("under the terms of the {Do What The Fuck You Want To Public License}",),
+    "Zlib": ("This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software",),
+}
+_WORDS = re.compile(r"[^\W_]+(?:\.[^\W_]+)*")
+_VERSION = re.compile(r"v?\.?(\d+(?:\.\d+)*?)(?:\.0)*")
+
+
+@dataclass(frozen=True)
+class Template:
+    """A notice's words, and the ranges of them that must be found whole."""
+    license: str
+    words: tuple[str, ...]
+    needed: tuple[tuple[int, int], ...]
+
+    @classmethod
+    def of(cls, name: str, text: str) -> Template:
+        words: list[str] = []
+        needed = []
+        for k, part in enumerate(re.split(r"[{}]", text)):
+            found = split_words(part)[0]
+            if k % 2:
+                needed.append((len(words), len(words) + len(found)))
+            words += found
+        return cls(name, tuple(words), tuple(needed))
+
+    @cached_property
+    def distinct(self) -> frozenset[str]:
+        return frozenset(self.words)
+
+    @cached_property
+    def telling(self) -> frozenset[str]:
+        return frozenset(w for a, b in self.needed for w in self.words[a:b])
+
+    def holds(self, pairs: Sequence[tuple[int, int]]) -> bool:
+        """Whether an alignment has all needed words, those of a range side by side in the text."""
+        at = {there: here for here, there in pairs}
+        return all(k in at and at[k] - at.get(a, -1) == k - a for a, b in self.needed for k in range(a, b))
+
+
+def scan_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, coverage: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per notice found in a row of ``docs``: doc_id, license, coverage, start, end.
 
-    A notice is found where at least the part ``coverage`` of its words is aligned; ``start`` and
+    A notice is found where at least the part ``coverage`` of its words is aligned, those in braces
+    among them; ``start`` and
     ``end`` are the characters it spans.  Where several fit one place, the best covered and then the
     longest is given.  A notice that repeats is reported each time, in every row that has it.  Null
     and empty texts have none.
     """
-    templates = {name: split_words(text)[0] for name, text in notices.items()}
+    templates = [Template.of(name, text) for name, texts in notices.items() for text in texts]
     kind = docs.schema[id_col].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,20 +130,28 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, coverag
 
 def split_words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     found = list(_WORDS.finditer(text))
-    return [m[0].lower() for m in found], [m.span() for m in found]
+    return [_plain(m[0].lower()) for m in found], [m.span() for m in found]
+
+
+def _plain(word: str) -> str:
+    """Versions are written alike: v3, 3.0 and 3 are 3."""
+    version = _VERSION.fullmatch(word)
+    return version[1] if version else word
 
 
-def find_notices(text: str | None, templates: Mapping[str, Sequence[str]], coverage: float) -> list[tuple[str, float, int, int]]:
+def find_notices(text: str | None, templates: Sequence[Template], coverage: float) -> list[tuple[str, float, int, int]]:
     """(name, coverage, start, end) of the notices in a text, in their order."""
     lower = (text or "").lower()
     # No alignment can cover more of a template than the words that the text has at all.
-    possible = {n: t for n, t in templates.items() if t and sum(w in lower for w in t) >= coverage * len(t)}
+    here = {w for w in frozenset().union(*(t.distinct for t in templates)) if w in lower}
+    possible = [t for t in templates if t.words and t.telling <= here and sum(w in here for w in t.words) >= coverage * len(t.words)]
     if not possible:
         return []
     words, spans = split_words(text)
     hits = []
-    for name, template in possible.items():
-        starts = [k for k, w in enumerate(words) if w in template]
+    for wanted in possible:
+        template = wanted.words
+        starts = [k for k, w in enumerate(words) if w in wanted.distinct]
         done = 0
         for k, at in enumerate(starts):
             # A notice holds enough template words within one and a half times its length.
@@ -79,9 +160,9 @@ def find_notices(text: str | None, templates: Mapping[str, Sequence[str]], cover
                 continue
             window = words[at:reach]
             pairs = align(window, template)
-            if len(pairs) >= coverage * len(template):
+            if len(pairs) >= coverage * len(template) and wanted.holds(pairs):
                 first, last = at + pairs[0][0], at + pairs[-1][0]
-                hits.append((len(pairs) / len(template), len(template), spans[first][0], spans[last][1], name))
+                hits.append((len(pairs) / len(template), len(template), spans[first][0], spans[last][1], wanted.license))
                 done = last + 1
     chosen: list[tuple] = []
     for hit in sorted(hits, key=lambda h: (-h[0], -h[1], h[2], h[4])):
