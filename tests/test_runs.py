@@ -1,11 +1,14 @@
 """Run-level jobs on the small landing folder: rerun laws, resumable backfill, layers."""
 
+import datetime as dt
+
 import pytest
 
 from tests.golden import DAY1, DAY2, write_landing
 from yieldlens.jobs import detail, runs
 from yieldlens.jobs.common import fresh_warehouse, landing
 from yieldlens.plans import daily
+from yieldlens.sources.warehouse import TABLES
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +35,23 @@ def test_backfill_resumes(spark, landing_dir):
                     (DAY1, "already_applied", 2), (DAY2, "already_applied", 2)]
 
 
+def test_backfill_covers_all_landed_days_by_default(spark, tmp_path):
+    days = [DAY2 + dt.timedelta(days=n) for n in (0, 5, 9)]
+    folder = write_landing(spark, str(tmp_path), days)
+    rows = runs.backfill_daily_runs(spark, folder).collect()
+    assert [r["run_date"] for r in rows if r["pass"] == 1 and r["outcome"] == "applied"] == days
+
+
+def test_backfill_equals_daily_runs_in_order(spark, landing_dir):
+    land, one, many = landing(spark, landing_dir), fresh_warehouse(spark), fresh_warehouse(spark)
+    for day in (DAY1, DAY2):
+        daily.load_and_score(land, one, day)
+    daily.load_days(land, many, DAY1, DAY2)
+    for layer, name in [k for k in TABLES if k[0] == "dds"] + [("audit", "rejected_rows")]:
+        rows = [sorted(map(str, wh.read(layer, name).collect())) for wh in (one, many)]
+        assert rows[0] == rows[1], name
+
+
 def test_stop_after_scoring_leaves_no_second_scores(spark, landing_dir):
     land, wh = landing(spark, landing_dir), fresh_warehouse(spark)
     daily.load_and_score(land, wh, DAY1)

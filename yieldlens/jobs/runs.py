@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldlens.jobs.common import fresh_warehouse, landing, run_day
 from yieldlens.plans import daily
 
-# Days a backfill covers when no start is given, counting back from the end day.
-DEFAULT_BACKFILL_DAYS = 3
-
 
 def daily_increment(spark: SparkSession, landing_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Apply one day to a new warehouse; report each table's row count afterwards."""
@@ -24,15 +21,14 @@ def daily_increment(spark: SparkSession, landing_dir: str, as_of: dt.date | None
 
 def backfill_daily_runs(spark: SparkSession, landing_dir: str, start: dt.date | None = None,
                         end: dt.date | None = None) -> DataFrame:
-    """Apply the daily run for each landed day of a range, then resume the same range.
+    """Apply the daily run for each landed day of a range, by default all, then resume the same range.
 
     The second pass finds every day already applied and does nothing, which
-    is how a stopped backfill resumes at its first unapplied day.  Returns
+    is how a stopped backfill resumes with the days not yet applied.  Returns
     (run_date, outcome, pass) rows.
     """
     land = landing(spark, landing_dir)
     end = run_day(land, end)
-    start = start or end - dt.timedelta(days=DEFAULT_BACKFILL_DAYS - 1)
     wh = fresh_warehouse(spark)
     rows = [(d, o, 1) for d, o in daily.backfill_daily_runs(land, wh, start, end)]
     rows += [(d, o, 2) for d, o in daily.backfill_daily_runs(land, wh, start, end)]

@@ -33,8 +33,8 @@ def points_landed_by(points: DataFrame, day: dt.date) -> DataFrame:
     return points.where((F.col("day") <= F.lit(day)) & (F.col("fetched_at") < end_of_day(day)))
 
 
-def staged_history_columns(points: DataFrame) -> DataFrame:
-    """Staging form of history points with a list of violations.
+def staged_history_columns(points: DataFrame, *keep: str) -> DataFrame:
+    """Staging form of history points, and their columns ``keep``, with a list of violations.
 
     Exact copies count once; re-landed copies of a point stay.  A missing
     yield component is written as -1.
@@ -43,7 +43,7 @@ def staged_history_columns(points: DataFrame) -> DataFrame:
         return F.when(F.col(c).isNull(), F.lit(-1.0)).otherwise(F.col(c))
 
     staged = points.dropDuplicates(LANDED_POINT_COLUMNS).select(
-        "pool_id", F.col("point_ts").alias("ts"), "fetched_at",
+        *keep, "pool_id", F.col("point_ts").alias("ts"), "fetched_at",
         to_bigint("tvlUsd").alias("tvlusd"), to_apy("apy").alias("apy"),
         to_apy(yield_or_marker("apyBase")).alias("apybase"),
         to_apy(yield_or_marker("apyReward")).alias("apyreward"),
@@ -62,15 +62,15 @@ def _missing_as_null(c: str) -> Column:
     return F.when(F.col(c) == -1, F.lit(None)).otherwise(F.col(c))
 
 
-def daily_points(staged: DataFrame, pool_col: str = "pool_id") -> DataFrame:
-    """One staged point per pool and day.
+def daily_points(staged: DataFrame, pool_col: str = "pool_id", by: Sequence[str] = ()) -> DataFrame:
+    """One staged point per pool and day; ``by`` adds grouping columns such as the run date.
 
     The winner has the earliest written time, then the earliest landing, then
     the smallest values (a missing component sorts last).
     """
     with_day = staged.withColumn("date_", F.to_date("ts"))
     order = ["ts", "fetched_at", "tvlusd", "apy", _missing_as_null("apybase"), _missing_as_null("apyreward")]
-    return first_per_key(with_day, [pool_col, "date_"], order,
+    return first_per_key(with_day, [*by, pool_col, "date_"], order,
                          payload=["ts", "fetched_at", "tvlusd", "apy", "apybase", "apyreward"])
 
 

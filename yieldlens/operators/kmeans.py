@@ -35,6 +35,8 @@ INITIAL_TENTHS = (1, 3, 5, 7, 9)
 MAX_ROUNDS = 30
 # Half-width, as a share of the values, of the bracket searched for an exact rank.
 BRACKET = 0.002
+# With more features than this, centres are looked up instead of written out as a CASE.
+MOST_BRANCHES = 12
 # Counts multiply sums as this type, which leaves a sum of up to 24 digits all its decimal places.
 COUNT_TYPE = "decimal(13,0)"
 
@@ -169,7 +171,16 @@ def nearest_centre(value_sql: str, centres: Sequence) -> Column:
     return F.expr(nearest_centre_sql(value_sql, centres))
 
 
+def nearest_centre_by_key_sql(value_sql: str, key_sql: str, centres: dict[str, list]) -> str:
+    """Like ``nearest_centre_sql`` with the centres of the row's key, looked up in a constant map."""
+    bounds = ", ".join(f"'{k}', array({', '.join(_literal(a + b) for a, b in zip(cs, cs[1:])) or 'CAST(NULL AS BIGINT)'})"
+                       for k, cs in centres.items())
+    return f"1 + size(filter(element_at(map({bounds}), {key_sql}), b -> 2 * ({value_sql}) > b))"
+
+
 def _cluster_column(value_sql: str, centres: dict[str, list]) -> Column:
+    if len(centres) > MOST_BRANCHES:
+        return F.expr(nearest_centre_by_key_sql(value_sql, "feature", centres))
     branches = " ".join(f"WHEN '{f}' THEN {nearest_centre_sql(value_sql, cs)}" for f, cs in centres.items())
     return F.expr(f"CASE feature {branches} END")
 
@@ -259,3 +270,13 @@ def rating_of(value_sql: str, clusters: Sequence[Cluster], ratings: dict[int, in
     table = ", ".join("CAST(NULL AS SMALLINT)" if ratings.get(c.number) is None
                       else f"CAST({ratings[c.number]} AS SMALLINT)" for c in clusters)
     return F.expr(f"element_at(array({table}), {idx})")
+
+
+def rating_by_key(value_sql: str, key_sql: str, clusters: dict[str, Sequence[Cluster]], by: str) -> Column:
+    """Like ``rating_of`` with the clusters of the row's key, ranked as ``rating_order`` does."""
+    idx = nearest_centre_by_key_sql(value_sql, key_sql, {k: [c.centre for c in cs] for k, cs in clusters.items()})
+    tables = []
+    for key, cs in clusters.items():
+        ratings = rating_order(cs, by)
+        tables.append(f"'{key}', array({', '.join(f'CAST({ratings.get(c.number, "NULL")} AS SMALLINT)' for c in cs)})")
+    return F.expr(f"element_at(element_at(map({', '.join(tables)}), {key_sql}), {idx})")

@@ -26,9 +26,9 @@ def valid_rows(df: DataFrame) -> DataFrame:
     return df.where(F.size(VIOLATIONS) == 0).drop(VIOLATIONS)
 
 
-def rejected_rows(df: DataFrame, table_name: str, ref: str) -> DataFrame:
-    """One row per (row, violated column, reason) with the row's reference."""
+def rejected_rows(df: DataFrame, table_name: str, ref: str, *keep: str) -> DataFrame:
+    """One row per (row, violated column, reason) with the row's reference and its columns ``keep``."""
     return (df.where(F.size(VIOLATIONS) > 0)
-            .select(F.lit(table_name).alias("table_name"), F.col(ref).cast("string").alias("ref"),
+            .select(*keep, F.lit(table_name).alias("table_name"), F.col(ref).cast("string").alias("ref"),
                     F.explode(VIOLATIONS).alias("v"))
-            .select("table_name", "ref", "v.column_name", "v.reason"))
+            .select(*keep, "table_name", "ref", "v.column_name", "v.reason"))

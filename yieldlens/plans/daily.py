@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldlens.operators.pools import failed_days
 from yieldlens.plans import staging
 from yieldlens.plans.concurrency import run_together
-from yieldlens.plans.detail import migrate_to_detail
+from yieldlens.plans.detail import migrate_days, migrate_to_detail
 from yieldlens.plans.marts import refresh_marts
-from yieldlens.plans.scoring import score_reward_tokens
+from yieldlens.plans.scoring import score_days, score_reward_tokens
 from yieldlens.sources.landed import Landing
 from yieldlens.sources.warehouse import STAGING, Warehouse
 
@@ -86,9 +87,9 @@ def load_and_score(landing: Landing, wh: Warehouse, day: dt.date, load_ts: dt.da
     return score_reward_tokens(wh, day, replace=replace_scores)
 
 
-def log_run(wh: Warehouse, day: dt.date) -> None:
+def log_run(wh: Warehouse, *days: dt.date) -> None:
     wh.append("audit", "run_log", wh.spark.createDataFrame(
-        [(day, dt.datetime.now().replace(microsecond=0))], "run_date date, finished_at timestamp_ntz"))
+        [(day, dt.datetime.now().replace(microsecond=0)) for day in days], "run_date date, finished_at timestamp_ntz"))
 
 
 def applied_days(wh: Warehouse) -> set[dt.date]:
@@ -96,43 +97,54 @@ def applied_days(wh: Warehouse) -> set[dt.date]:
     return {r["run_date"] for r in wh.read("audit", "run_log").select("run_date").distinct().collect()}
 
 
-def run_days(landing: Landing, start: dt.date, end: dt.date) -> list[dt.date]:
-    """Landed listing days in [start, end], in order."""
-    rows = (landing.pool_feed().select(F.to_date("fetched_at").alias("run_date")).distinct()
-            .where(F.col("run_date").between(F.lit(start), F.lit(end))).collect())
-    return sorted(r["run_date"] for r in rows)
+def run_days(landing: Landing, start: dt.date | None, end: dt.date) -> list[dt.date]:
+    """Landed listing days in [start, end], in order; without a start, from the first one."""
+    days = landing.pool_feed().select(F.to_date("fetched_at").alias("run_date")).distinct().where(F.col("run_date") <= F.lit(end))
+    if start is not None:
+        days = days.where(F.col("run_date") >= F.lit(start))
+    return sorted(r["run_date"] for r in days.collect())
 
 
-def backfill_daily_runs(landing: Landing, wh: Warehouse, start: dt.date, end: dt.date,
+def backfill_daily_runs(landing: Landing, wh: Warehouse, start: dt.date | None, end: dt.date,
                         history_grain: str = "snapshot") -> list[tuple[dt.date, str]]:
-    """Apply the daily run for each landed day of a range, in order.
-
-    Days already applied are skipped, so a backfill stopped part-way resumes
-    at the first day not yet applied; scores that the stopped run left for
-    that day are replaced.  A day whose listing failed is reported and
-    skipped.  Both marts are built once, for the last applied day, also when
-    nothing was left to apply: a stop may have left them behind.  Returns
-    (day, outcome) per day.
+    """Apply the daily run for each landed day of a range.
+
+    All days not yet applied are staged, migrated and scored together, with
+    one job per table, and leave what daily runs in their order would.  They
+    are logged once all are stored; a backfill stopped before that does them
+    again, which adds no second rows and replaces their scores.  A day whose
+    listing failed is reported and skipped.  Both marts are built once, for
+    the last applied day, also when nothing was left to apply: a stop may
+    have left them behind.  Returns (day, outcome) per day.
     """
-    done = applied_days(wh)
-    outcomes = []
-    for day in run_days(landing, start, end):
-        if day in done:
-            outcomes.append((day, "already_applied"))
-            continue
-        try:
-            load_and_score(landing, wh, day, history_grain=history_grain, replace_scores=True)
-            log_run(wh, day)
-            outcomes.append((day, "applied"))
-        except staging.RunFailed:
-            clear_staging(wh)
-            outcomes.append((day, "failed"))
+    outcomes = load_days(landing, wh, start, end, history_grain)
     applied = [day for day, outcome in outcomes if outcome != "failed"]
     if applied:
         refresh_marts(wh, applied[-1], history_grain)
     return outcomes
 
 
+def load_days(landing: Landing, wh: Warehouse, start: dt.date | None, end: dt.date,
+              history_grain: str = "snapshot") -> list[tuple[dt.date, str]]:
+    """The backfill up to the marts; returns (day, outcome) per day."""
+    done = applied_days(wh)
+    failed = {r["run_date"] for r in failed_days(landing.pool_feed()).collect()}
+    outcomes = [(day, "already_applied" if day in done else "failed" if day in failed else "applied")
+                for day in run_days(landing, start, end)]
+    days = [day for day, outcome in outcomes if outcome == "applied"]
+    if days:
+        wh.create_layers()
+        clear_staging(wh)
+        staged = staging.stage_days(landing, days)
+        try:
+            migrate_days(wh, staged, days, history_grain)
+        finally:
+            staged.release()
+        score_days(wh, days, done)
+        log_run(wh, *days)
+    return outcomes
+
+
 def table_counts(wh: Warehouse) -> dict[str, int]:
     counts = run_together(*[(lambda layer=layer, name=name: wh.count(layer, name))
                             for _, layer, name in REPORTED_TABLES])

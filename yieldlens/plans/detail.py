@@ -9,6 +9,7 @@ can turn ids back into names.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from yieldlens.operators.history import daily_points
 from yieldlens.operators.quality import rejected_rows, valid_rows, violations
 from yieldlens.operators.tokens import PRICE_CHANGES
 from yieldlens.plans.concurrency import run_together
+from yieldlens.plans.staging import StagedDay
 from yieldlens.sources.warehouse import Warehouse
 
 # Detail-layer length limits, stricter than staging for project names.
@@ -88,8 +90,8 @@ def pool_snapshots(candidates: DataFrame) -> DataFrame:
                        "tvlusd", "apybase", "apyreward", "apy", "date_", "chain", "project", "symbol")
 
 
-def snapshot_rejects(candidates: DataFrame) -> DataFrame:
-    return rejected_rows(candidates, "dds_pools", "pool_id")
+def snapshot_rejects(candidates: DataFrame, *keep: str) -> DataFrame:
+    return rejected_rows(candidates, "dds_pools", "pool_id", *keep)
 
 
 # -- token snapshots -------------------------------------------------------
@@ -120,10 +122,10 @@ def bridge_pairs(staged_pools: DataFrame, list_col: str = "rewardtokens") -> Dat
 
 # -- history ---------------------------------------------------------------
 
-def history_points_per_day(staged_history: DataFrame) -> DataFrame:
-    """One imputed point per (pool, day) from staged history."""
-    return impute_yields(daily_points(staged_history)).select(
-        "pool_id", "date_", "tvlusd", "apy", "apybase", "apyreward")
+def history_points_per_day(staged_history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One imputed point per (pool, day) from staged history; ``by`` adds grouping columns."""
+    return impute_yields(daily_points(staged_history, by=by)).select(
+        *by, "pool_id", "date_", "tvlusd", "apy", "apybase", "apyreward")
 
 
 def history_facts(points_per_day: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -182,3 +184,41 @@ def migrate_to_detail(wh: Warehouse, day: dt.date, history_grain: str = "snapsho
         wh.insert_if_absent("dds", "pool_history", facts, ["pool_id", "date_"])
     else:
         raise ValueError(f"unknown history grain {history_grain!r}")
+
+
+def migrate_days(wh: Warehouse, staged: StagedDay, days: Sequence[dt.date], history_grain: str = "snapshot") -> None:
+    """Move many staged run days into the detail layer, with one job per table.
+
+    The tables end up as if the days had been migrated one after the other.
+    A stored history row is never replaced, so a snapshot has each point as
+    its own run day saw it, and later points as the first run day that had them.
+    """
+    if history_grain not in ("snapshot", "pool"):
+        raise ValueError(f"unknown history grain {history_grain!r}")
+    candidates = pool_snapshot_candidates(staged.pools, day_col="run_date").persist()
+    points = history_points_per_day(staged.history, by=["run_date"]).persist()
+    try:
+        run_together(
+            lambda: wh.insert_if_absent("dds", "stable_symbols", symbol_dim(staged.pools), ["symbol"]),
+            lambda: wh.insert_if_absent("dds", "chains", chain_dim(staged.pools, staged.tokens), ["chain"]),
+            lambda: wh.insert_if_absent("dds", "projects", project_dim(staged.pools), ["project_name"]),
+            lambda: wh.insert_if_absent("dds", "reward_tokens", token_snapshots(staged.tokens, day_col="run_date"),
+                                        ["contract_addr", "date_"], dates=days),
+            lambda: wh.insert_if_absent("dds", "pools", pool_snapshots(candidates), ["pool_id", "date_"], dates=days),
+            lambda: wh.append("audit", "rejected_rows", staged.rejects.unionByName(
+                snapshot_rejects(candidates, "date_").withColumnRenamed("date_", "run_date"))),
+            lambda: wh.insert_if_absent("dds", "pools_rewtokens_rel", bridge_pairs(staged.pools),
+                                        ["pool_id", "rew_token_addr"]),
+        )
+        first = first_per_key(points, ["pool_id", "date_"], ["run_date"])
+        if history_grain == "pool":
+            wh.insert_if_absent("dds", "pool_daily_history", first, ["pool_id", "date_"])
+            return
+        snaps = wh.read("dds", "pools").select(F.col("id").alias("snapshot_id"), "pool_id", F.col("date_").alias("snapshot_date"))
+        seen = points.join(snaps.withColumnRenamed("snapshot_date", "run_date"), ["pool_id", "run_date"])
+        later = first.join(snaps, "pool_id").where((F.col("snapshot_date") < F.col("run_date")) | ~F.col("snapshot_date").isin(list(days)))
+        values = [F.col("snapshot_id").alias("pool_id"), "date_", "tvlusd", "apy", "apybase", "apyreward"]
+        wh.insert_if_absent("dds", "pool_history", seen.select(*values).unionByName(later.select(*values)), ["pool_id", "date_"])
+    finally:
+        candidates.unpersist()
+        points.unpersist()

@@ -155,3 +155,32 @@ def score_reward_tokens(wh, day, stability_order: str = "abs_mean", replace: boo
           rows.select(F.col("id").alias("rew_token_id"), *[c for c in rows.columns if c != "id"],
                       F.lit(day).alias("date_")))
     return unscorable(snapshots)
+
+
+def score_days(wh, days, applied=()) -> None:
+    """Score many run days at once, each as ``score_reward_tokens`` would after its own load.
+
+    A run day sees the snapshots up to it and those of the days ``applied`` before.
+    All days' features are fitted together; earlier scores of the days are replaced.
+    """
+    runs = F.explode(F.array(*[F.lit(d) for d in days]))
+    seen = wh.read("dds", "reward_tokens").withColumn("run_date", runs)
+    seen = seen.where((F.col("date_") <= F.col("run_date")) | F.col("date_").isin(list(applied))).persist()
+    try:
+        wh.append("audit", "rejected_rows", unscorable(seen).select(
+            "run_date", F.lit("reward_tokens").alias("table_name"), F.col("contract_addr").alias("ref"),
+            F.lit("mcap").alias("column_name"), F.lit("missing").alias("reason")))
+        features = risk_features(seen, keys=("run_date",)).withColumn("feature", F.concat_ws(" ", "run_date", "feature"))
+        fit = kmeans.fit_kmeans(kmeans.checkpointed(kmeans.compress(features)))
+        if not fit.clusters:
+            return
+        ratings = {}
+        for feature in FEATURES:
+            fitted = {str(d): fit.clusters[f"{d} {feature}"] for d in days if f"{d} {feature}" in fit.clusters}
+            ratings[feature] = kmeans.rating_by_key(scaled_sql(feature_x_sql(feature)), "CAST(run_date AS STRING)", fitted,
+                                                    "mean" if feature == MCAP_FEATURE else "abs_mean")
+        rows = scorable(seen).select(F.col("id").alias("rew_token_id"), *[ratings[f"pc_{h}"].alias(f"stability_{h}") for h in HORIZONS],
+                                     ratings[MCAP_FEATURE].alias("mcap_rating"), F.col("run_date").alias("date_"))
+        wh.replace_days("dds", "reward_tokens_clusters", rows.withColumn("rew_token_coef", coef_from_ratings(rows)))
+    finally:
+        seen.unpersist()

@@ -9,6 +9,7 @@ backfill of many days is one job per table rather than one per day.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -82,7 +83,7 @@ def staged_token_candidates(kept: DataFrame, landing: Landing, docs: DataFrame |
 
 @dataclass
 class StagedDay:
-    """The three staging tables of one run day, plus the quarantined rows."""
+    """The three staging tables of one run day, or of several, plus the quarantined rows."""
 
     pools: DataFrame
     history: DataFrame
@@ -121,6 +122,30 @@ def stage_day(landing: Landing, day: dt.date, load_ts: dt.datetime | None = None
     )
 
 
+def stage_days(landing: Landing, days: Sequence[dt.date]) -> StagedDay:
+    """Like ``stage_day`` for many days at once; every table has the ``run_date`` as well.
+
+    History is that of each run day: the points of its pools that had landed by then.
+    """
+    kept = kept_pools_all_days(landing).where(F.col("run_date").isin(list(days))).persist()
+    pool_rows = staged_pool_candidates(kept).persist()
+    token_rows = staged_token_candidates(kept, landing).persist()
+    points = hist.points_for_pools(history_points(landing), kept).where("day is not null and fetched_at is not null")
+    points = points.withColumn("landed", F.greatest("day", F.to_date("fetched_at")))
+    points = hist.staged_history_columns(points, "landed").persist()
+    runs = kept.select(F.col("pool").alias("pool_id"), "run_date").distinct()
+
+    def per_run(rows: DataFrame) -> DataFrame:
+        return rows.join(runs, "pool_id").where("landed <= run_date").drop("landed")
+
+    rejects = (rejected_rows(pool_rows, "pools", "pool_id", "run_date")
+               .unionByName(rejected_rows(per_run(points), "history", "pool_id", "run_date"))
+               .unionByName(rejected_rows(token_rows, "tokens", "contract_addr", "run_date"))
+               .distinct())
+    return StagedDay(valid_rows(pool_rows), per_run(valid_rows(points)), valid_rows(token_rows), rejects,
+                     cached=(kept, pool_rows, token_rows, points))
+
+
 def staged_pools_all_days(landing: Landing, skip_failed_days: bool = True,
                           column_limits: bool = False) -> DataFrame:
     """Staged pool rows of every run day, keyed by (pool_id, run_date).
