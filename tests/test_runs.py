@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tests.golden import DAY1, DAY2, write_landing
-from yieldlens.jobs import detail, runs
+from yieldlens.jobs import detail, marts, runs
 from yieldlens.jobs.common import fresh_warehouse, landing
 from yieldlens.plans import daily
 from yieldlens.sources.warehouse import TABLES
@@ -42,6 +42,13 @@ def test_backfill_covers_all_landed_days_by_default(spark, tmp_path):
     assert [r["run_date"] for r in rows if r["pass"] == 1 and r["outcome"] == "applied"] == days
 
 
+def test_latest_snapshots_are_chosen_among_all_earlier_runs(spark, tmp_path):
+    days = [DAY2 + dt.timedelta(days=n) for n in (0, 5, 9)]
+    wh, day = marts.backfilled_warehouse(spark, write_landing(spark, str(tmp_path), days))
+    assert day == days[-1]
+    assert sorted(r["date_"] for r in wh.read("dds", "pools").select("date_").distinct().collect()) == days
+
+
 def test_backfill_equals_daily_runs_in_order(spark, landing_dir):
     land, one, many = landing(spark, landing_dir), fresh_warehouse(spark), fresh_warehouse(spark)
     for day in (DAY1, DAY2):
