@@ -173,6 +173,12 @@ def test_disguised_words_and_held_out_toxicity(spark):
     assert all(model.probability(model.evidence(t)) >= 0.7 for t in hidden)
 
 
+def test_labels_of_one_kind_make_no_text_toxic(spark):
+    rows = spark.createDataFrame([(prose(i, 20), 1) for i in range(9)], "text string, toxic int")
+    model = fit_toxicity(rows, rows)
+    assert all(model.probability(model.evidence(t)) < 0.7 for t in (prose(1, 20), "", None))
+
+
 def test_held_out_quality(spark):
     rows = [(prose(i, 60).upper() if i % 4 == 0 else prose(i, 60), int(i % 4 != 0)) for i in range(400)]
     frame = spark.createDataFrame(rows + [(None, None)], "text string, quality int")

@@ -29,6 +29,7 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 SYMBOLS = 28  # between words, a-z, any other letter
 CODE_BITS = 15
 SHORTEST, LONGEST_STEM, LONGEST_KNOWN = 3, 10, 40
+PUNCTUATION = ".,;:?'\"-)[]{}<>/"  # never a letter
 NO_SEPARATORS = {ord(c): None for c in ".-_*·"}
 MOST_KNOWN = 200_000  # words of up to LONGEST_KNOWN characters whose weights a task remembers
 
@@ -104,8 +105,9 @@ class Decoder:
 
     def readings(self, written: str) -> set[str]:
         """All words that a written one may hold: signs at its edges may be letters or punctuation."""
-        if written.isalpha() and not _ODD.match(written):
-            return {written}
+        bare = written.strip(PUNCTUATION)
+        if bare.isalpha() and not _ODD.match(bare):
+            return {bare}
         letters = _NO_LETTERS.sub("", written)
         found = set()
         for form in {_EDGES.sub("", written), _END.sub("", letters), letters}:
@@ -175,12 +177,13 @@ class ToxicityModel:
         if len(self.known) > MOST_KNOWN:
             self.known.clear()
         found: dict[str, float] = {}
-        for w in written:
-            weights = self.known.get(w)
-            if weights is None:
-                weights = self.weighed(self.decoder.readings(w)) or NOTHING
-                if len(w) <= LONGEST_KNOWN:
-                    self.known[w] = weights
+        for new in written.difference(self.known):
+            weights = self.weighed(self.decoder.readings(new))
+            if len(new) <= LONGEST_KNOWN:
+                self.known[new] = weights or NOTHING
+            else:
+                found |= weights
+        for weights in filter(None, map(self.known.get, written)):
             found |= weights
         found |= self.weighed(self.decoder.spaced_words(text, written))
         return math.log1p(sum(w * w for w in found.values()))
@@ -200,13 +203,14 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, most_stems: int = 50_000,
 
     ``labelled`` is a bounded sample chosen by the caller; only counts of its stems and one number
     per row reach the driver.  At most ``most_stems`` stems, those in most toxic documents, are
-    weighed.  Without toxic or without clean examples all texts get the same score.
+    weighed.  Without toxic or without clean examples all texts get the same score, at
+    most 0.5, as nothing tells them apart.
     """
     decoder = Decoder(letter_sequences(docs, text_col))
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("label is not null")
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    model = ToxicityModel(decoder, {}, math.log((toxic + 0.5) / (clean + 0.5)))
+    model = ToxicityModel(decoder, {}, min(0.0, math.log((toxic + 0.5) / (clean + 0.5))))
     if not toxic or not clean:
         return model
 
