@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from yieldlens.llm.decontaminate import benchmark_hits, words_hit
 from yieldlens.llm.jaccard_join import jaccard_components
 from yieldlens.llm.labelled import fold, labelled_documents
+from yieldlens.llm.language_id import fit_languages, predict_language
 from yieldlens.llm.license_scan import scan_licenses
 from yieldlens.llm.mixing import mix_sources
 from yieldlens.llm.pivot_index import near_vectors
@@ -74,6 +75,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a third of the ids is never learned from."""
+    docs, held_out = table(spark, folder, "documents"), F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
+    model = fit_languages(docs.where(~held_out))
+    predicted = docs.select("doc_id", held_out.alias("held_out"), predict_language(model, spark)("text").alias("found"))
+    return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in every document."""
     return scan_licenses(table(spark, folder, "documents"))
