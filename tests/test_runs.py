@@ -49,12 +49,13 @@ def test_latest_snapshots_are_chosen_among_all_earlier_runs(spark, tmp_path):
     assert sorted(r["date_"] for r in wh.read("dds", "pools").select("date_").distinct().collect()) == days
 
 
-def test_backfill_equals_daily_runs_in_order(spark, landing_dir):
+@pytest.mark.parametrize("grain", ["pool", "snapshot"])
+def test_backfill_equals_daily_runs_in_order(spark, landing_dir, grain):
     land, one, many = landing(spark, landing_dir), fresh_warehouse(spark), fresh_warehouse(spark)
     for day in (DAY1, DAY2):
-        daily.load_and_score(land, one, day)
-    daily.load_days(land, many, DAY1, DAY2)
-    for layer, name in [k for k in TABLES if k[0] == "dds"] + [("audit", "rejected_rows")]:
+        daily.load_and_score(land, one, day, history_grain=grain)
+    daily.load_days(land, many, DAY1, DAY2, grain)
+    for layer, name in [k for k in TABLES if k[0] == "dds"] + [("dds", "pool_daily_history"), ("audit", "rejected_rows")]:
         rows = [sorted(map(str, wh.read(layer, name).collect())) for wh in (one, many)]
         assert rows[0] == rows[1], name
 

@@ -99,13 +99,13 @@ def pool_token_bridge(spark: SparkSession, landing_dir: str) -> DataFrame:
     return wh.read("dds", "pools_rewtokens_rel")
 
 
-def staged_and_migrated(spark: SparkSession, landing_dir: str, as_of: dt.date | None = None):
-    """A new warehouse after staging and migrating one run day."""
+def staged_and_migrated(spark: SparkSession, landing_dir: str, as_of: dt.date | None = None, tokens: bool = True):
+    """A new warehouse after staging and migrating one run day, with history per snapshot."""
     land = landing(spark, landing_dir)
     day = run_day(land, as_of)
     wh = fresh_warehouse(spark)
-    daily.load_staging(land, wh, day)
-    detail.migrate_to_detail(wh, day)
+    daily.load_staging(land, wh, day, tokens=tokens)
+    detail.migrate_to_detail(wh, day, history_grain="snapshot")
     return wh, day
 
 
@@ -119,7 +119,7 @@ def history_with_pool_ids(wh: Warehouse) -> DataFrame:
 
 def load_pool_history(spark: SparkSession, landing_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The run day's history attached to the pool snapshots, one point per day."""
-    wh, _ = staged_and_migrated(spark, landing_dir, as_of)
+    wh, _ = staged_and_migrated(spark, landing_dir, as_of, tokens=False)
     return history_with_pool_ids(wh).select("pool_id", "snapshot_date", "date_", "tvlusd", "apy",
                                             "apybase", "apyreward")
 
@@ -268,7 +268,7 @@ def check_keys(spark: SparkSession, landing_dir: str, as_of: dt.date | None = No
     """Run the daily job for one day into a new warehouse and audit its keys."""
     land = landing(spark, landing_dir)
     wh = fresh_warehouse(spark)
-    daily.daily_increment(land, wh, run_day(land, as_of))
+    daily.daily_increment(land, wh, run_day(land, as_of), history_grain="snapshot")
     return key_violations(wh)
 
 

@@ -40,9 +40,9 @@ def rerun_daily_increment(spark: SparkSession, landing_dir: str, as_of: dt.date
     land = landing(spark, landing_dir)
     day = run_day(land, as_of)
     wh = fresh_warehouse(spark)
-    daily.daily_increment(land, wh, day)
+    daily.daily_increment(land, wh, day, history_grain="snapshot")
     first = daily.table_counts(wh)
-    daily.daily_increment(land, wh, day)
+    daily.daily_increment(land, wh, day, history_grain="snapshot")
     second = daily.table_counts(wh)
-    rows = [(t, first[t], second[t]) for t, _, _ in daily.REPORTED_TABLES]
+    rows = [(t, first[t], second[t]) for t in first if t != "dds_pool_daily_history"]
     return spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_second bigint")

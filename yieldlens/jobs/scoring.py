@@ -138,10 +138,7 @@ def score_reward_tokens(spark: SparkSession, landing_dir: str, as_of: dt.date |
     land = landing(spark, landing_dir)
     day = run_day(land, as_of)
     wh = fresh_warehouse(spark)
-    daily.load_staging(land, wh, day)
-    detail.migrate_to_detail(wh, day)
-    daily.clear_staging(wh)
-    scoring.score_reward_tokens(wh, day)
+    daily.load_and_score(land, wh, day, history=False)
     return wh.read("dds", "reward_tokens_clusters")
 
 

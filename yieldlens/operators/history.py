@@ -33,6 +33,19 @@ def points_landed_by(points: DataFrame, day: dt.date) -> DataFrame:
     return points.where((F.col("day") <= F.lit(day)) & (F.col("fetched_at") < end_of_day(day)))
 
 
+def landed_day() -> Column:
+    """The first day whose run can store a point: it has landed and its own date has come."""
+    return F.greatest("day", F.to_date("fetched_at"))
+
+
+def not_yet_staged(landed: Column) -> Column:
+    """Whether a point is new to a pool whose history was last stored by the run of day ``staged_upto``.
+
+    That run saw everything fetched up to ``landed_upto``; responses land in the order of their fetches.
+    """
+    return F.col("staged_upto").isNull() | (landed > F.col("staged_upto")) | (F.col("fetched_at") > F.col("landed_upto"))
+
+
 def staged_history_columns(points: DataFrame, *keep: str) -> DataFrame:
     """Staging form of history points, and their columns ``keep``, with a list of violations.
 

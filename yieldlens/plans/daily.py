@@ -17,40 +17,41 @@ from pyspark.sql import functions as F
 from yieldlens.operators.pools import failed_days
 from yieldlens.plans import staging
 from yieldlens.plans.concurrency import run_together
-from yieldlens.plans.detail import migrate_days, migrate_to_detail
+from yieldlens.plans.detail import history_marks, migrate_days, migrate_to_detail
 from yieldlens.plans.marts import refresh_marts
 from yieldlens.plans.scoring import score_days, score_reward_tokens
 from yieldlens.sources.landed import Landing
 from yieldlens.sources.warehouse import STAGING, Warehouse
 
+# Days that a backfill stores, and logs, together.
+GROUP_DAYS = 31
+
 # The tables whose row counts a run reports, in warehouse order.
 REPORTED_TABLES = [
     ("stg_pools", "stg", "pools"), ("stg_pool_history", "stg", "pool_history"),
     ("stg_reward_tokens", "stg", "reward_tokens"), ("stable_symbols", "dds", "stable_symbols"),
     ("chains", "dds", "chains"), ("projects", "dds", "projects"), ("dds_pools", "dds", "pools"),
-    ("dds_pool_history", "dds", "pool_history"), ("dds_reward_tokens", "dds", "reward_tokens"),
+    ("dds_pool_history", "dds", "pool_history"), ("dds_pool_daily_history", "dds", "pool_daily_history"), ("dds_reward_tokens", "dds", "reward_tokens"),
     ("pools_rewtokens_rel", "dds", "pools_rewtokens_rel"),
     ("reward_tokens_clusters", "dds", "reward_tokens_clusters"),
     ("main_datamart", "cdm", "main_datamart"), ("reward_tokens_datamart", "cdm", "reward_tokens_datamart"),
 ]
 
 
-def load_staging(landing: Landing, wh: Warehouse, day: dt.date,
-                 load_ts: dt.datetime | None = None) -> staging.StagedDay:
+def load_staging(landing: Landing, wh: Warehouse, day: dt.date, load_ts: dt.datetime | None = None,
+                 marks: DataFrame | None = None, history: bool = True, tokens: bool = True) -> staging.StagedDay:
     """Write one day's staging tables; fail the run on a bad listing envelope.
 
-    Rows over column limits go to the quarantine table with a reason.
+    Rows over column limits go to the quarantine table with a reason.  See
+    ``staging.stage_day`` for what the other arguments leave out.
     """
     staging.check_listing_day(landing, day)
-    staged = staging.stage_day(landing, day, load_ts)
+    staged = staging.stage_day(landing, day, load_ts, marks, history, tokens)
     try:
         # Each staging write fills the cache of its own candidate rows; the
         # quarantine then reads all three caches instead of recomputing them.
-        run_together(
-            lambda: wh.append("stg", "pools", staged.pools),
-            lambda: wh.append("stg", "pool_history", staged.history),
-            lambda: wh.append("stg", "reward_tokens", staged.tokens),
-        )
+        tables = {"pools": staged.pools, "pool_history": staged.history, "reward_tokens": staged.tokens}
+        run_together(*[(lambda name=name, rows=rows: wh.append("stg", name, rows)) for name, rows in tables.items() if rows is not None])
         wh.append("audit", "rejected_rows", staged.rejects.withColumn("run_date", F.lit(day)))
     finally:
         staged.release()
@@ -62,11 +63,11 @@ def clear_staging(wh: Warehouse) -> None:
 
 
 def daily_increment(landing: Landing, wh: Warehouse, day: dt.date,
-                    load_ts: dt.datetime | None = None, history_grain: str = "snapshot") -> DataFrame:
+                    load_ts: dt.datetime | None = None, history_grain: str = "pool") -> DataFrame:
     """Apply one day's landed data to the warehouse; returns unscored snapshots.
 
-    ``history_grain='pool'`` keeps one history row per pool and day instead
-    of a copy per snapshot, for warehouses that live for many days.
+    History is kept once per pool and day, and a run stages only points that landed since the
+    last one.  ``history_grain='snapshot'`` keeps a copy per snapshot and stages all history.
     """
     unscored = load_and_score(landing, wh, day, load_ts, history_grain)
     refresh_marts(wh, day, history_grain)
@@ -75,14 +76,15 @@ def daily_increment(landing: Landing, wh: Warehouse, day: dt.date,
 
 
 def load_and_score(landing: Landing, wh: Warehouse, day: dt.date, load_ts: dt.datetime | None = None,
-                   history_grain: str = "snapshot", replace_scores: bool = False) -> DataFrame:
-    """The daily run up to the marts; returns unscored snapshots."""
+                   history_grain: str = "pool", replace_scores: bool = False, history: bool = True) -> DataFrame:
+    """The daily run up to the marts, or without ``history`` only what token scores need; returns unscored snapshots."""
     wh.create_layers()
     # Rows left in staging by a run that stopped part-way belong to that run; a
     # new run starts from empty staging so they are never migrated under its date.
     clear_staging(wh)
-    load_staging(landing, wh, day, load_ts)
-    migrate_to_detail(wh, day, history_grain)
+    marks = history_marks(wh) if history_grain == "pool" and history else None
+    load_staging(landing, wh, day, load_ts, marks, history)
+    migrate_to_detail(wh, day, history_grain, history)
     clear_staging(wh)
     return score_reward_tokens(wh, day, replace=replace_scores)
 
@@ -106,18 +108,18 @@ def run_days(landing: Landing, start: dt.date | None, end: dt.date) -> list[dt.d
 
 
 def backfill_daily_runs(landing: Landing, wh: Warehouse, start: dt.date | None, end: dt.date,
-                        history_grain: str = "snapshot") -> list[tuple[dt.date, str]]:
+                        history_grain: str = "pool", group_days: int = GROUP_DAYS) -> list[tuple[dt.date, str]]:
     """Apply the daily run for each landed day of a range.
 
-    All days not yet applied are staged, migrated and scored together, with
-    one job per table, and leave what daily runs in their order would.  They
-    are logged once all are stored; a backfill stopped before that does them
-    again, which adds no second rows and replaces their scores.  A day whose
+    Days not yet applied are staged, migrated and scored ``group_days`` at a time, with
+    one job per table, and leave what daily runs in their order would.  A group is
+    logged once it is stored; a backfill stopped before that does the group
+    again, which adds no second rows and replaces its scores.  A day whose
     listing failed is reported and skipped.  Both marts are built once, for
     the last applied day, also when nothing was left to apply: a stop may
     have left them behind.  Returns (day, outcome) per day.
     """
-    outcomes = load_days(landing, wh, start, end, history_grain)
+    outcomes = load_days(landing, wh, start, end, history_grain, group_days)
     applied = [day for day, outcome in outcomes if outcome != "failed"]
     if applied:
         refresh_marts(wh, applied[-1], history_grain)
@@ -125,7 +127,7 @@ def backfill_daily_runs(landing: Landing, wh: Warehouse, start: dt.date | None,
 
 
 def load_days(landing: Landing, wh: Warehouse, start: dt.date | None, end: dt.date,
-              history_grain: str = "snapshot") -> list[tuple[dt.date, str]]:
+              history_grain: str = "pool", group_days: int = GROUP_DAYS) -> list[tuple[dt.date, str]]:
     """The backfill up to the marts; returns (day, outcome) per day."""
     done = applied_days(wh)
     failed = {r["run_date"] for r in failed_days(landing.pool_feed()).collect()}
@@ -135,13 +137,16 @@ def load_days(landing: Landing, wh: Warehouse, start: dt.date | None, end: dt.da
     if days:
         wh.create_layers()
         clear_staging(wh)
-        staged = staging.stage_days(landing, days)
+    for k in range(0, len(days), group_days):
+        group = days[k:k + group_days]
+        staged = staging.stage_days(landing, group, history_marks(wh) if history_grain == "pool" else None)
         try:
-            migrate_days(wh, staged, days, history_grain)
+            migrate_days(wh, staged, group, history_grain)
         finally:
             staged.release()
-        score_days(wh, days, done)
-        log_run(wh, *days)
+        score_days(wh, group, done)
+        log_run(wh, *group)
+        done.update(group)
     return outcomes
 
 

@@ -139,15 +139,36 @@ def history_facts(points_per_day: DataFrame, snapshots: DataFrame) -> DataFrame:
             .select(F.col("snapshot_id").alias("pool_id"), "date_", "tvlusd", "apy", "apybase", "apyreward"))
 
 
+def insert_history_once(wh: Warehouse, points: DataFrame, staged: DataFrame, days: Sequence[dt.date]) -> None:
+    """Store the points of the run ``days`` whose pool and day are new, looking only into their months.
+
+    The log keeps for each run the latest fetch among its ``staged`` rows, or the day's start without any.
+    """
+    months = [r[0] for r in points.select(F.trunc("date_", "month")).distinct().collect()]
+    if months:
+        wh.insert_if_absent("dds", "pool_daily_history", points, ["pool_id", "date_"], dates=months)
+    seen = {r[0]: r[1] for r in staged.groupBy("run_date").agg(F.max("fetched_at")).collect()}
+    log = [(day, max(dt.datetime.combine(day, dt.time()), seen.get(day, dt.datetime.min))) for day in days]
+    wh.append("audit", "history_log", wh.spark.createDataFrame(log, wh.schema("audit", "history_log")))
+
+
+def history_marks(wh: Warehouse) -> DataFrame:
+    """For each pool the last run that stored its history once per pool: pool_id, staged_upto (its day), landed_upto (its latest fetch)."""
+    days = wh.read("audit", "history_log").groupBy(F.col("run_date").alias("date_")).agg(F.max("landed_upto").alias("landed_upto"))
+    last = wh.read("dds", "pools").join(F.broadcast(days), "date_").groupBy("pool_id").agg(F.max(F.struct("date_", "landed_upto")).alias("last"))
+    return last.select("pool_id", F.col("last.date_").alias("staged_upto"), "last.landed_upto")
+
+
 # -- migration -------------------------------------------------------------
 
-def migrate_to_detail(wh: Warehouse, day: dt.date, history_grain: str = "snapshot") -> None:
+def migrate_to_detail(wh: Warehouse, day: dt.date, history_grain: str = "pool", history: bool = True) -> None:
     """Move the staging batch into the detail layer, inserting only new keys.
 
-    ``history_grain='snapshot'`` attaches each daily point to every stored
-    snapshot of its pool (the table grows with snapshots x days);
-    ``'pool'`` stores each pool's day once in ``dds.pool_daily_history``,
-    the first stored value winning, so it grows with days only.
+    ``history_grain='pool'`` stores each pool's day once in ``dds.pool_daily_history``,
+    the first stored value winning, and notes the day in ``audit.history_log``, so that the next
+    run stages later points only.  ``'snapshot'`` attaches each daily point to every stored
+    snapshot of its pool; that table grows with snapshots x days.  Without
+    ``history`` none is stored.
 
     Parents are written before children, so a stopped migration can simply
     be run again; a pool's history is inserted only after its snapshot.
@@ -176,9 +197,11 @@ def migrate_to_detail(wh: Warehouse, day: dt.date, history_grain: str = "snapsho
     finally:
         candidates.unpersist()
 
+    if not history:
+        return
     points = history_points_per_day(stg_history)
     if history_grain == "pool":
-        wh.insert_if_absent("dds", "pool_daily_history", points, ["pool_id", "date_"])
+        insert_history_once(wh, points, stg_history.withColumn("run_date", F.lit(day)), [day])
     elif history_grain == "snapshot":
         facts = history_facts(points, wh.read("dds", "pools"))
         wh.insert_if_absent("dds", "pool_history", facts, ["pool_id", "date_"])
@@ -186,7 +209,7 @@ def migrate_to_detail(wh: Warehouse, day: dt.date, history_grain: str = "snapsho
         raise ValueError(f"unknown history grain {history_grain!r}")
 
 
-def migrate_days(wh: Warehouse, staged: StagedDay, days: Sequence[dt.date], history_grain: str = "snapshot") -> None:
+def migrate_days(wh: Warehouse, staged: StagedDay, days: Sequence[dt.date], history_grain: str = "pool") -> None:
     """Move many staged run days into the detail layer, with one job per table.
 
     The tables end up as if the days had been migrated one after the other.
@@ -212,7 +235,7 @@ def migrate_days(wh: Warehouse, staged: StagedDay, days: Sequence[dt.date], hist
         )
         first = first_per_key(points, ["pool_id", "date_"], ["run_date"])
         if history_grain == "pool":
-            wh.insert_if_absent("dds", "pool_daily_history", first, ["pool_id", "date_"])
+            insert_history_once(wh, first, staged.history, days)
             return
         snaps = wh.read("dds", "pools").select(F.col("id").alias("snapshot_id"), "pool_id", F.col("date_").alias("snapshot_date"))
         seen = points.join(snaps.withColumnRenamed("snapshot_date", "run_date"), ["pool_id", "run_date"])

@@ -87,7 +87,8 @@ def history_lags_on(history: DataFrame, day: dt.date, calendar: bool = False) ->
     """
     on_day = history.where(F.col("date_") == F.lit(day))
     if calendar:
-        lags = calendar_lags(on_day.select("pool_id", "date_"), history.where(F.col("date_") < F.lit(day)))
+        earlier = history.where((F.col("date_") < F.lit(day)) & (F.col("date_") >= F.lit(day - dt.timedelta(days=max(LAGS)))))
+        lags = calendar_lags(on_day.select("pool_id", "date_"), earlier)
         return on_day.join(lags, ["pool_id", "date_"])
     upto = history.where(F.col("date_") <= F.lit(day)).join(on_day.select("pool_id"), "pool_id", "left_semi")
     return row_lags(upto).where(F.col("date_") == F.lit(day))
@@ -95,14 +96,13 @@ def history_lags_on(history: DataFrame, day: dt.date, calendar: bool = False) ->
 
 def main_datamart_rows(wh: Warehouse, day: dt.date, *, latest_only: bool = False,
                        keep_unrewarded: bool = False, calendar_lags: bool = False,
-                       coef: DataFrame | None = None, history_grain: str = "snapshot") -> DataFrame:
+                       coef: DataFrame | None = None, history_grain: str = "pool") -> DataFrame:
     """Each pool snapshot with a history point on ``day``: yield, coefficient, lags.
 
-    Every stored snapshot of a pool owns a copy of its history, so a pool
+    Every stored snapshot of a pool shares its history, so a pool
     with N snapshots gives N rows, each dated by its snapshot.  Pools that
     never listed a reward token drop out unless ``keep_unrewarded``.  With
-    ``history_grain='pool'`` the lags come from the once-per-pool history
-    and every snapshot of the pool shares them.
+    ``history_grain='snapshot'`` the lags come from each snapshot's own copy.
     """
     snaps = wh.read("dds", "pools")
     if history_grain == "pool":
@@ -138,8 +138,12 @@ def reward_tokens_datamart_rows(wh: Warehouse) -> DataFrame:
         .select(*[tokens[c] for c in tokens.columns], *[scores[c] for c in scores.columns])
 
 
-def refresh_marts(wh: Warehouse, day: dt.date, history_grain: str = "snapshot") -> None:
+def refresh_token_mart(wh: Warehouse) -> None:
+    wh.overwrite("cdm", "reward_tokens_datamart", reward_tokens_datamart_rows(wh))
+
+
+def refresh_marts(wh: Warehouse, day: dt.date, history_grain: str = "pool") -> None:
     """Recompute both marts in full and overwrite them (two concurrent jobs)."""
     run_together(lambda: wh.overwrite("cdm", "main_datamart",
                                       main_datamart_rows(wh, day, history_grain=history_grain)),
-                 lambda: wh.overwrite("cdm", "reward_tokens_datamart", reward_tokens_datamart_rows(wh)))
+                 lambda: refresh_token_mart(wh))

@@ -56,13 +56,30 @@ def staged_pool_candidates(kept: DataFrame, column_limits: bool = True) -> DataF
 # -- history ---------------------------------------------------------------
 
 def kept_points_of_day(landing: Landing, day: dt.date) -> DataFrame:
-    """History points of the day's kept pools (the semi-join J1)."""
+    """History points of the day's kept pools."""
     return hist.points_for_pools(history_points(landing), kept_pools_of_day(landing, day))
 
 
-def staged_history_candidates(landing: Landing, day: dt.date) -> DataFrame:
-    points = hist.points_landed_by(kept_points_of_day(landing, day), day)
-    return hist.staged_history_columns(points)
+def staged_history_candidates(landing: Landing, day: dt.date, marks: DataFrame | None = None) -> DataFrame:
+    """The day's history in staging form; with ``marks``, without what earlier runs have staged.
+
+    ``marks`` (see ``detail.history_marks``) tells for a pool which run last stored its history.
+    Only what landed since is read for such pools.  Pools without a mark need their whole past.
+    """
+    if marks is None:
+        return hist.staged_history_columns(hist.points_landed_by(kept_points_of_day(landing, day), day))
+    kept = kept_pools_of_day(landing, day).select("pool").distinct()
+    marked = kept.join(marks, kept.pool == marks.pool_id, "left").select("pool", "staged_upto", "landed_upto")
+    oldest, unmarked = marked.agg(F.min("staged_upto"), F.count_if(F.col("staged_upto").isNull())).first()
+    points = []
+    if oldest is not None:
+        known = marked.where("staged_upto is not null").withColumnRenamed("pool", "pool_id")
+        fresh = hist.points_landed_by(history_points(landing, since=oldest), day).join(known, "pool_id")
+        points.append(fresh.where(hist.not_yet_staged(hist.landed_day())).drop("staged_upto", "landed_upto"))
+    if unmarked or not points:
+        new = hist.points_for_pools(history_points(landing), marked.where("staged_upto is null"))
+        points.append(hist.points_landed_by(new, day))
+    return hist.staged_history_columns(points[0] if len(points) == 1 else points[0].unionByName(points[1]))
 
 
 # -- reward tokens ---------------------------------------------------------
@@ -86,8 +103,8 @@ class StagedDay:
     """The three staging tables of one run day, or of several, plus the quarantined rows."""
 
     pools: DataFrame
-    history: DataFrame
-    tokens: DataFrame
+    history: DataFrame | None
+    tokens: DataFrame | None
     rejects: DataFrame
     cached: tuple = ()
 
@@ -96,47 +113,60 @@ class StagedDay:
             df.unpersist()
 
 
-def stage_day(landing: Landing, day: dt.date, load_ts: dt.datetime | None = None) -> StagedDay:
-    """Plans for one day's staging rows; rows over column limits are quarantined."""
+def stage_day(landing: Landing, day: dt.date, load_ts: dt.datetime | None = None, marks: DataFrame | None = None,
+              history: bool = True, tokens: bool = True) -> StagedDay:
+    """Plans for one day's staging rows; rows over column limits are quarantined.
+
+    ``marks`` leaves out history that earlier runs have staged.  Without ``history`` or ``tokens``
+    those landed tables are not read and their staging tables stay empty.
+    """
     load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
     kept = kept_pools_of_day(landing, day)
     # Each candidate set feeds both its staging table and the quarantine, so
     # it is computed once and kept in executor memory (spilling to disk).
     pool_rows = staged_pool_candidates(kept).persist()
-    docs = pools.rows_of_day(readable_documents(landing), day).withColumn("run_date", F.to_date("fetched_at"))
-    token_rows = staged_token_candidates(kept, landing, docs).persist()
-    history_rows = staged_history_candidates(landing, day).persist()
+    token_rows = history_rows = None
+    rejects = rejected_rows(pool_rows, "pools", "pool_id")
+    if tokens:
+        docs = pools.rows_of_day(readable_documents(landing), day).withColumn("run_date", F.to_date("fetched_at"))
+        token_rows = staged_token_candidates(kept, landing, docs).persist()
+        rejects = rejects.unionByName(rejected_rows(token_rows, "tokens", "contract_addr"))
+    if history:
+        history_rows = staged_history_candidates(landing, day, marks).persist()
+        rejects = rejects.unionByName(rejected_rows(history_rows, "history", "pool_id"))
     staged_pools = valid_rows(pool_rows).select(
         wall_clock(load_ts).alias("ts"), "chain", "project", "symbol", "tvlusd",
         "apybase", "apyreward", "apy", "rewardtokens", "pool_id")
-    rejects = (rejected_rows(pool_rows, "pools", "pool_id")
-               .unionByName(rejected_rows(history_rows, "history", "pool_id"))
-               .unionByName(rejected_rows(token_rows, "tokens", "contract_addr"))
-               .distinct())
     return StagedDay(
         pools=staged_pools,
-        history=valid_rows(history_rows),
-        tokens=valid_rows(token_rows).drop("run_date"),
-        rejects=rejects,
-        cached=(pool_rows, token_rows, history_rows),
+        history=valid_rows(history_rows) if history else None,
+        tokens=valid_rows(token_rows).drop("run_date") if tokens else None,
+        rejects=rejects.distinct(),
+        cached=tuple(x for x in (pool_rows, token_rows, history_rows) if x is not None),
     )
 
 
-def stage_days(landing: Landing, days: Sequence[dt.date]) -> StagedDay:
+def stage_days(landing: Landing, days: Sequence[dt.date], marks: DataFrame | None = None) -> StagedDay:
     """Like ``stage_day`` for many days at once; every table has the ``run_date`` as well.
 
-    History is that of each run day: the points of its pools that had landed by then.
+    Without ``marks``, history is that of each run day: the points of its pools that had landed by
+    then.  With them, each point has one run day, the first that finds it landed.
     """
     kept = kept_pools_all_days(landing).where(F.col("run_date").isin(list(days))).persist()
     pool_rows = staged_pool_candidates(kept).persist()
     token_rows = staged_token_candidates(kept, landing).persist()
     points = hist.points_for_pools(history_points(landing), kept).where("day is not null and fetched_at is not null")
-    points = points.withColumn("landed", F.greatest("day", F.to_date("fetched_at")))
-    points = hist.staged_history_columns(points, "landed").persist()
+    points = hist.staged_history_columns(points.withColumn("landed", hist.landed_day()), "landed").persist()
     runs = kept.select(F.col("pool").alias("pool_id"), "run_date").distinct()
 
     def per_run(rows: DataFrame) -> DataFrame:
-        return rows.join(runs, "pool_id").where("landed <= run_date").drop("landed")
+        if marks is None:
+            return rows.join(runs, "pool_id").where("landed <= run_date").drop("landed")
+        # A pool's run days are one short list, so points stay as many as they are.
+        listed = runs.groupBy("pool_id").agg(F.sort_array(F.collect_list("run_date")).alias("runs")).join(marks, "pool_id", "left")
+        fresh = rows.join(listed, "pool_id").where(hist.not_yet_staged(F.col("landed")))
+        first = F.try_element_at(F.filter("runs", lambda run: run >= F.col("landed")), F.lit(1))
+        return fresh.withColumn("run_date", first).where("run_date is not null").drop("landed", "runs", "staged_upto", "landed_upto")
 
     rejects = (rejected_rows(pool_rows, "pools", "pool_id", "run_date")
                .unionByName(rejected_rows(per_run(points), "history", "pool_id", "run_date"))

@@ -8,6 +8,7 @@ filters and column pruning into the Parquet reader.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.types import (
     DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
-from yieldlens.functions.points import point_day, point_time
+from yieldlens.functions.points import point_day, point_time, wall_clock
 from yieldlens.sources import schemas
 
 # Legacy staging rows written by the earlier row-by-row loader.
@@ -76,13 +77,17 @@ def scan_pools(landing: Landing) -> DataFrame:
     )
 
 
-def history_points(landing: Landing) -> DataFrame:
+def history_points(landing: Landing, since: dt.date | None = None) -> DataFrame:
     """Usable history points: successful replies with a written timestamp.
 
     Adds ``point_ts`` (the written wall-clock time, any offset ignored) and
-    ``day`` (the written date) and keeps the landed text and values.
+    ``day`` (the written date) and keeps the landed text and values.  ``since``
+    keeps points that landed, or are dated, on that day or later; written
+    times begin with their date, so the Parquet reader can skip the rest.
     """
     points = landing.pool_points()
+    if since is not None:
+        points = points.where((F.col("fetched_at") >= wall_clock(dt.datetime.combine(since, dt.time()))) | (F.col("timestamp") >= since.isoformat()))
     return (points
             .where((F.col("status") == "success") & F.col("timestamp").isNotNull())
             .select("pool_id", "timestamp",

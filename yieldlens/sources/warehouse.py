@@ -4,23 +4,30 @@ Tables are folders of Parquet files below one root, read with declared
 schemas.  Writes go through Spark's commit protocol, so a lost executor only
 retries tasks.  Detail tables grow by insert-if-absent (an anti-join on the
 key before an append), which makes every load repeatable: rerunning a batch
-adds nothing.  Daily snapshot tables are partitioned by ``date_`` so the
-key probe of a daily insert reads only that day's partition.
+adds nothing.  Daily snapshot tables are partitioned by ``date_`` and the
+history of pools by month, so the key probe of a daily insert reads only the
+partitions it may add to.
+
+Stored rows change only through ``replace``: new rows are complete beside the
+table before any old file goes, and readers use them from then on, so a run
+stopped at any time loses nothing.  A warehouse has one writer at a time.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, DateType, DecimalType, DoubleType, FloatType, LongType, ShortType,
     StringType, StructField, StructType, TimestampNTZType,
 )
 
+from yieldlens.plans.concurrency import run_together
+
 APY = DecimalType(8, 5)
 
 
@@ -81,20 +88,19 @@ EXTRA_TABLES: dict[tuple[str, str], StructType] = {
                                            ("tvlusd", LongType()), ("apy", APY), ("apybase", APY),
                                            ("apyreward", APY)),
     ("audit", "run_log"): _schema(("run_date", DateType()), ("finished_at", TimestampNTZType())),
+    ("audit", "history_log"): _schema(("run_date", DateType()), ("landed_upto", TimestampNTZType())),
+    ("audit", "history_corrections"): _schema(
+        ("correction", LongType()), ("pool_id", StringType()), ("date_", DateType()), ("old_tvlusd", LongType()), ("tvlusd", LongType()),
+        ("old_apy", APY), ("apy", APY), ("old_apybase", APY), ("apybase", APY), ("old_apyreward", APY), ("apyreward", APY)),
 }
 
-# Daily snapshot tables, partitioned on disk by their date.
-PARTITIONED = {("dds", "pools"), ("dds", "reward_tokens"), ("dds", "reward_tokens_clusters")}
+# Tables partitioned on disk: by their date, or by the first day of its month.
+PARTITIONED = {("dds", "pools"): "date_", ("dds", "reward_tokens"): "date_", ("dds", "reward_tokens_clusters"): "date_",
+               ("dds", "pool_daily_history"): "month"}
 
 STAGING = [("stg", "pools"), ("stg", "pool_history"), ("stg", "reward_tokens")]
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
 @dataclass(frozen=True)
 class Warehouse:
     spark: SparkSession
@@ -107,71 +113,81 @@ class Warehouse:
         return TABLES.get((layer, name)) or EXTRA_TABLES[(layer, name)]
 
     def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def exists(self, layer: str, name: str) -> bool:
-        path = self.path(layer, name)
-        local = _local_path(path)
-        if local is not None:
-            return os.path.isdir(local)
+    def _is_there(self, path: str) -> bool:
         fs, hpath = self._fs(path)
         return fs.exists(hpath)
 
+    def exists(self, layer: str, name: str) -> bool:
+        return self._is_there(self.path(layer, name))
+
     def create_table(self, layer: str, name: str) -> bool:
-        """Create an empty table folder unless it exists; rows are never touched.
+        """Create an empty table unless it exists; rows are never touched.
 
-        A table's schema is declared in code and applied on every read, so an
-        empty table is just its folder and creating one runs no Spark job.
+        Its one file holds no rows but the columns, so other Parquet readers see them too.
         """
         if self.exists(layer, name):
             return False
-        path = self.path(layer, name)
-        local = _local_path(path)
-        if local is not None:
-            os.makedirs(local, exist_ok=True)
-        else:
-            fs, hpath = self._fs(path)
-            fs.mkdirs(hpath)
+        self.spark.createDataFrame([], self.schema(layer, name)).coalesce(1).write.mode("append").parquet(self.path(layer, name))
         return True
 
     def create_layers(self, with_marts: bool = False) -> list[str]:
         """Create the staging and detail tables (and marts) that are missing."""
-        made = []
         wanted = list(TABLES) + ([k for k in EXTRA_TABLES if k[0] == "cdm"] if with_marts else [])
-        for layer, name in wanted:
-            if self.create_table(layer, name):
-                made.append(f"{layer}.{name}")
-        return made
-
-    def read(self, layer: str, name: str) -> DataFrame:
-        schema = self.schema(layer, name)
+        missing = [k for k in wanted if not self.exists(*k)]
+        if missing:
+            run_together(*[(lambda k=k: self.create_table(*k)) for k in missing])
+        return [f"{layer}.{name}" for layer, name in missing]
+
+    def partition(self, layer: str, name: str) -> Column | None:
+        """The value by which a row of the table is put into a partition."""
+        by = PARTITIONED.get((layer, name))
+        return F.trunc("date_", "month") if by == "month" else F.col(by) if by else None
+
+    def _stored(self, layer: str, name: str, path: str) -> DataFrame:
+        """Rows below ``path``, with the partition column of the table."""
+        schema, by = self.schema(layer, name), PARTITIONED.get((layer, name))
+        if by and by not in schema.fieldNames():
+            schema = StructType([*schema.fields, StructField(by, DateType())])
+        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+
+    def read(self, layer: str, name: str, partitions: Sequence | None = None) -> DataFrame:
+        """A table's rows; ``partitions`` limits them to those of a partitioned table."""
+        schema, by = self.schema(layer, name), PARTITIONED.get((layer, name))
         if not self.exists(layer, name):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("basePath", self.path(layer, name)) \
-            .parquet(self.path(layer, name))
+        df = self._stored(layer, name, self.path(layer, name))
+        pending = self._pending(layer, name)
+        if pending:
+            newer = self._stored(layer, name, pending)
+            df = df.where(~F.col(by).isin(_values(newer, by))).unionByName(newer) if by else newer
+        if partitions is not None:
+            df = df.where(F.col(by).isin(list(partitions)))
         return df.select(*schema.fieldNames())
 
-    def _writer(self, df: DataFrame, layer: str, name: str, mode: str) -> None:
-        schema = self.schema(layer, name)
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        writer = out.write.mode(mode)
-        if (layer, name) in PARTITIONED:
-            writer = writer.partitionBy("date_")
-        writer.parquet(self.path(layer, name))
+    def _write(self, df: DataFrame, layer: str, name: str, path: str, mode: str, only_own_partitions: bool = False) -> None:
+        by = PARTITIONED.get((layer, name))
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema(layer, name).fields])
+        if by == "month":
+            # Rows of many months arrive together; without this each task would write a file for every month.
+            out = out.withColumn(by, self.partition(layer, name)).hint("rebalance", F.col(by))
+        writer = out.write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_own_partitions else "static")
+        (writer.partitionBy(by) if by else writer).parquet(path)
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
-        self._writer(df, layer, name, "append")
+        self.finish_replacement(layer, name)
+        self._write(df, layer, name, self.path(layer, name), "append")
 
     def overwrite(self, layer: str, name: str, df: DataFrame) -> None:
-        self._writer(df, layer, name, "overwrite")
+        self.finish_replacement(layer, name)
+        self._write(df, layer, name, self.path(layer, name), "overwrite")
 
     def replace_days(self, layer: str, name: str, df: DataFrame) -> None:
         """Overwrite the days that ``df`` has rows for; other days of the date-partitioned table stay."""
-        schema = self.schema(layer, name)
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_").parquet(self.path(layer, name))
+        self.finish_replacement(layer, name)
+        self._write(df, layer, name, self.path(layer, name), "overwrite", only_own_partitions=True)
 
     def truncate(self, layer: str, name: str) -> None:
         self.overwrite(layer, name, self.spark.createDataFrame([], self.schema(layer, name)))
@@ -180,13 +196,83 @@ class Warehouse:
                          dates: Sequence | None = None) -> None:
         """Append the rows of ``batch`` whose key is not yet stored.
 
-        ``batch`` must already hold one row per key.  ``dates`` narrows the
-        key probe of a date-partitioned table to the batch's dates.
+        ``batch`` must already hold one row per key.  ``dates`` narrows the key
+        probe of a partitioned table to the partitions of these dates.
         """
-        stored = self.read(layer, name).select(*keys)
-        if dates is not None:
-            stored = stored.where(F.col("date_").isin(list(dates)))
+        if dates is not None and PARTITIONED[layer, name] == "month":
+            dates = {d.replace(day=1) for d in dates}
+        stored = self.read(layer, name, dates).select(*keys)
         self.append(layer, name, batch.join(stored, list(keys), "left_anti"))
 
     def count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
+
+    def next_number(self, layer: str, name: str, column: str) -> int:
+        """One more than the largest number in the column."""
+        return (self.read(layer, name).agg(F.max(column)).first()[0] or 0) + 1
+
+    # -- changing stored rows -------------------------------------------------
+
+    def replace(self, layer: str, name: str, rows: DataFrame) -> None:
+        """Replace a table's rows, or in a partitioned table those of the partitions that ``rows`` has.
+
+        ``rows`` may be read from the table itself.  They are written beside it first; once they
+        are complete, ``read`` gives them, whether or not they have reached the table.
+        """
+        self.finish_replacement(layer, name)
+        path = f"{self._replacements(layer, name)}/{uuid.uuid4().hex[:12]}"
+        self._write(rows, layer, name, path, "append")
+        self.finish_replacement(layer, name)
+        fs, hpath = self._fs(path)
+        fs.delete(hpath, True)
+
+    def update(self, layer: str, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Give stored rows the other columns of the row of ``changes`` with the same keys.
+
+        Keys that are not stored are left out.  Only partitions with a change are written again.
+        """
+        touched = _values(changes.select(self.partition(layer, name).alias("p")), "p") if (layer, name) in PARTITIONED else None
+        if touched == []:
+            return
+        stored = self.read(layer, name, touched)
+        values = [c for c in stored.columns if c not in keys]
+        new = changes.select(*keys, F.struct(*values).alias("_new"))
+        rows = stored.join(new, list(keys), "left")
+        kept = [F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")).alias(c) for c in values]
+        self.replace(layer, name, rows.select(*keys, *kept))
+
+    def _replacements(self, layer: str, name: str) -> str:
+        return f"{self.root.rstrip('/')}/_replacements/{layer}.{name}"
+
+    def _pending(self, layer: str, name: str) -> str | None:
+        """The folder of new rows that are complete but perhaps not yet in the table."""
+        fs, hpath = self._fs(self._replacements(layer, name))
+        for status in fs.listStatus(hpath) if fs.exists(hpath) else ():
+            path = status.getPath().toString()
+            if self._is_there(f"{path}/_SUCCESS") and not self._is_there(f"{path}/_IN_PLACE"):
+                return path
+        return None
+
+    def finish_replacement(self, layer: str, name: str) -> None:
+        """Put complete new rows into the table, also those that a stopped run left; no-op without any."""
+        path = self._pending(layer, name)
+        if path is not None:
+            self._write(self._stored(layer, name, path), layer, name, self.path(layer, name), "overwrite", (layer, name) in PARTITIONED)
+            fs, done = self._fs(f"{path}/_IN_PLACE")
+            fs.createNewFile(done)
+
+    # -- files ------------------------------------------------------------------
+
+    def files(self, layer: str, name: str) -> DataFrame:
+        """The table's files that may hold rows: partition (null without), path, length."""
+        by = PARTITIONED.get((layer, name))
+        found = (self.spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+                 .load(self.path(layer, name)).select("path", "length"))
+        value = F.regexp_extract("path", f"/{by}=([^/]+)/", 1)
+        named = found.select((F.when(value != "", value.cast("date")) if by else F.lit(None).cast("date")).alias("partition"), "path", "length")
+        return named.where("partition is not null") if by else named
+
+
+def _values(df: DataFrame, column: str) -> list:
+    """The partitions that rows fall into, one per day or month at most."""
+    return [r[0] for r in df.select(column).distinct().collect()]
