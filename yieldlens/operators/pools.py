@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,8 +69,8 @@ def keep_stable_pools(rows: DataFrame, symbols=STABLE_SYMBOLS, min_tvl: float =
     return rows.where(is_stable_pool(symbols, min_tvl))
 
 
-def staged_pool_columns(kept: DataFrame, column_limits: bool = True) -> DataFrame:
-    """Project kept listing rows into staging form, with a list of violations.
+def staged_pool_columns(kept: DataFrame, column_limits: bool = True, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """Project kept listing rows, with their columns ``keep``, into staging form, with a list of violations.
 
     tvl is rounded to a whole number, yields to five decimals (half away from
     zero); a missing yield component is written as -1.  A yield that does not
@@ -80,7 +81,7 @@ def staged_pool_columns(kept: DataFrame, column_limits: bool = True) -> DataFram
         return F.when(F.col(c).isNull(), F.lit(-1.0)).otherwise(F.col(c))
 
     staged = kept.select(
-        F.col("pool").alias("pool_id"), "run_date", "fetched_at", "chain", "project", "symbol",
+        *keep, F.col("pool").alias("pool_id"), "run_date", "fetched_at", "chain", "project", "symbol",
         to_bigint("tvlUsd").alias("tvlusd"),
         to_apy(yield_or_marker("apyBase")).alias("apybase"),
         to_apy(yield_or_marker("apyReward")).alias("apyreward"),

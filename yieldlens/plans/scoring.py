@@ -170,17 +170,26 @@ def score_days(wh, days, applied=()) -> None:
         wh.append("audit", "rejected_rows", unscorable(seen).select(
             "run_date", F.lit("reward_tokens").alias("table_name"), F.col("contract_addr").alias("ref"),
             F.lit("mcap").alias("column_name"), F.lit("missing").alias("reason")))
-        features = risk_features(seen, keys=("run_date",)).withColumn("feature", F.concat_ws(" ", "run_date", "feature"))
-        fit = kmeans.fit_kmeans(kmeans.checkpointed(kmeans.compress(features)))
-        if not fit.clusters:
-            return
-        ratings = {}
-        for feature in FEATURES:
-            fitted = {str(d): fit.clusters[f"{d} {feature}"] for d in days if f"{d} {feature}" in fit.clusters}
-            ratings[feature] = kmeans.rating_by_key(scaled_sql(feature_x_sql(feature)), "CAST(run_date AS STRING)", fitted,
-                                                    "mean" if feature == MCAP_FEATURE else "abs_mean")
-        rows = scorable(seen).select(F.col("id").alias("rew_token_id"), *[ratings[f"pc_{h}"].alias(f"stability_{h}") for h in HORIZONS],
-                                     ratings[MCAP_FEATURE].alias("mcap_rating"), F.col("run_date").alias("date_"))
-        wh.replace_days("dds", "reward_tokens_clusters", rows.withColumn("rew_token_coef", coef_from_ratings(rows)))
+        rows = rate_by_day(seen, "id", "run_date")
+        if rows is not None:
+            rows = rows.withColumnsRenamed({"id": "rew_token_id", "run_date": "date_"})
+            wh.replace_days("dds", "reward_tokens_clusters", rows.withColumn("rew_token_coef", coef_from_ratings(rows)))
     finally:
         seen.unpersist()
+
+
+def rate_by_day(snapshots: DataFrame, *keep: str) -> DataFrame | None:
+    """Ratings of the snapshots of each ``run_date``, fitted over that day's rows alone, beside the columns ``keep``.
+
+    All days' features are clustered in the same rounds.  Without a scorable snapshot there are none.
+    """
+    features = risk_features(snapshots, keys=("run_date",)).withColumn("feature", F.concat_ws(" ", "run_date", "feature"))
+    fit = kmeans.fit_kmeans(kmeans.checkpointed(kmeans.compress(features)))
+    if not fit.clusters:
+        return None
+    ratings = {}
+    for feature in FEATURES:
+        fitted = {key.split()[0]: clusters for key, clusters in fit.clusters.items() if key.endswith(f" {feature}")}
+        ratings[feature] = kmeans.rating_by_key(scaled_sql(feature_x_sql(feature)), "CAST(run_date AS STRING)", fitted,
+                                                "mean" if feature == MCAP_FEATURE else "abs_mean")
+    return scorable(snapshots).select(*keep, *[ratings[f"pc_{h}"].alias(f"stability_{h}") for h in HORIZONS], ratings[MCAP_FEATURE].alias("mcap_rating"))

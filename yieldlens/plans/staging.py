@@ -88,14 +88,18 @@ def documents_by_day(landing: Landing) -> DataFrame:
     return readable_documents(landing).withColumn("run_date", F.to_date("fetched_at"))
 
 
-def staged_token_candidates(kept: DataFrame, landing: Landing, docs: DataFrame | None = None) -> DataFrame:
+def enriched_tokens(kept: DataFrame, landing: Landing, docs: DataFrame | None = None) -> DataFrame:
     """Tokens named by kept pools, per run day, with their market documents."""
     by = ["run_date"]
     distinct = tokens.distinct_reward_tokens(kept, by)
     resolved = tokens.resolve_token_platform(distinct, tokens.platform_map(landing.asset_platforms()))
     docs = documents_by_day(landing) if docs is None else docs
-    enriched = tokens.enrich_reward_tokens(resolved, docs, by)
-    return tokens.staged_token_columns(enriched, by)
+    return tokens.enrich_reward_tokens(resolved, docs, by)
+
+
+def staged_token_candidates(kept: DataFrame, landing: Landing, docs: DataFrame | None = None) -> DataFrame:
+    """The same tokens in staging form, with a list of violations."""
+    return tokens.staged_token_columns(enriched_tokens(kept, landing, docs), ["run_date"])
 
 
 @dataclass
