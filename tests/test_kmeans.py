@@ -51,6 +51,17 @@ def test_kth_smallest_matches_sorting(spark):
     assert [got["g"][r] for r in ranks] == [vals[r - 1] for r in ranks]
 
 
+@pytest.mark.parametrize("parts", [2, 7, 50_000])
+def test_ranks_are_found_by_counting_whatever_the_values(spark, monkeypatch, parts):
+    monkeypatch.setattr(kmeans, "MOST_COUNTS", parts)
+    rng = random.Random(8)
+    # Most values of one feature lie in a thousandth of its range.
+    values = {"narrow": sorted({rng.randint(0, 10**6) for _ in range(900)} | {-10**12, 10**12}), "one": [5], "two": [-3, 4], "row": list(range(100))}
+    df = spark.createDataFrame([(f, v) for f, vs in values.items() for v in vs], "feature string, v bigint").repartition(3)
+    got = kmeans.kth_smallest(df, "v", kmeans.initial_ranks)
+    assert got == {f: {r: vs[r - 1] for r in kmeans.initial_ranks(len(vs))} for f, vs in values.items()}
+
+
 def test_rating_orders():
     from decimal import Decimal
     cs = [kmeans.Cluster(1, 10, 2, Decimal(0), Decimal(100)), kmeans.Cluster(2, 20, 1, Decimal(-20), Decimal(20)),

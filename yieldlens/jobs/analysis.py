@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldlens.jobs.common import landing
-from yieldlens.jobs.scoring import reward_token_coef
+from yieldlens.jobs.scoring import reward_token_coef, saved_snapshots
 from yieldlens.jobs.staging import filter_stable_pools
 from yieldlens.operators import pools
 from yieldlens.operators.history import daily_series, landed_day
@@ -111,7 +111,7 @@ def stability_outcomes(land: Landing) -> DataFrame:
     Snapshots without such a document, on the same chain and address, are left out for that horizon.
     """
     tokens = staging.enriched_tokens(staging.kept_pools_all_days(land), land)
-    snapshots = detail.token_snapshots(staging.staged_tokens_all_days(land), day_col="run_date").withColumn("run_date", F.col("date_"))
+    snapshots = saved_snapshots(land).withColumn("run_date", F.col("date_"))
     rated = scoring.rate_by_day(snapshots, "run_date", F.col("chain_name").alias("chain"), F.col("contract_addr").alias("address"))
     if rated is None:
         return land.spark.createDataFrame([], "horizon string, rating smallint, snapshots bigint, mean_abs_change double")

@@ -26,13 +26,18 @@ def _snapshots(spark, landing_dir) -> DataFrame:
     return token_snapshots_all_days(landing(spark, landing_dir))
 
 
+def saved_snapshots(land) -> DataFrame:
+    """The same snapshots computed once, for a fit and for the ratings that follow it."""
+    return kmeans.checkpointed(token_snapshots_all_days(land))
+
+
 def token_risk_features(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Six risk features per scorable snapshot: five absolute price changes and log market cap."""
     return scoring.risk_features(_snapshots(spark, landing_dir)).select(*SNAPSHOT_KEYS, "feature", "x")
 
 
 def _model(spark, landing_dir, order: str = "abs_mean"):
-    snaps = _snapshots(spark, landing_dir)
+    snaps = saved_snapshots(landing(spark, landing_dir))
     return snaps, scoring.fit_scores(snaps, order)
 
 
@@ -111,7 +116,7 @@ def token_cluster_assignments_learned(spark: SparkSession, landing_dir: str) ->
     values with exact cluster means until the assignment stops changing, so
     every value is nearest its own cluster's mean.
     """
-    snaps = _snapshots(spark, landing_dir)
+    snaps = saved_snapshots(landing(spark, landing_dir))
     feats = scoring.risk_features(snaps)
     distinct_v = kmeans.checkpointed(kmeans.compress(feats))
     start = kmeans.fit_kmeans(distinct_v)

@@ -7,9 +7,8 @@ centres and per-cluster sums ever reach the driver:
    and additive sums of the raw measure (``compress``), and that table is
    checkpointed because every round reads it.
 2. Starting centres are exact order statistics of the distinct values
-   (``kth_smallest``): approximate quantiles give a narrow bracket around
-   each wanted rank, counts verify the bracket, and only the bracketed values
-   are ranked, so no feature's values are ever gathered in one task.
+   (``kth_smallest``), found by counting ever smaller ranges of values, so no
+   feature's values are ever sorted or gathered in one task.
 3. Each round assigns every value to its nearest centre with a CASE
    expression built from the centres (ties go to the lower centre) and runs
    one aggregation over all features.  At most ``k`` rows per feature come
@@ -25,16 +24,17 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 from fractions import Fraction
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Starting centres sit at these tenths of the sorted distinct values.
 INITIAL_TENTHS = (1, 3, 5, 7, 9)
 # Fits stop after this many rounds even without reaching a fixed point.
 MAX_ROUNDS = 30
-# Half-width, as a share of the values, of the bracket searched for an exact rank.
-BRACKET = 0.002
+# Parts of value ranges that are counted in one round of the search for exact ranks.
+MOST_COUNTS = 50_000
 # With more features than this, centres are looked up instead of written out as a CASE.
 MOST_BRANCHES = 12
 # Counts multiply sums as this type, which leaves a sum of up to 24 digits all its decimal places.
@@ -67,56 +67,40 @@ def initial_ranks(n: int, tenths: Sequence[int] = INITIAL_TENTHS) -> list[int]:
     return [(t * n + 9) // 10 for t in tenths]
 
 
-def kth_smallest(distinct: DataFrame, value: str,
-                 ranks_for: Callable[[int], Sequence[int]]) -> dict[str, dict[int, object]]:
+def kth_smallest(distinct: DataFrame, value: str, ranks_for: Callable[[int], Sequence[int]]) -> dict[str, dict[int, int]]:
     """Exact r-th smallest distinct value per feature, for the ranks wanted.
 
-    ``distinct`` holds one row per distinct (feature, value);
+    ``distinct`` holds one row per distinct (feature, value), whole numbers;
     ``ranks_for(n)`` gives the 1-based ranks wanted among a feature's n
-    values.  They are ranked inside a bracket of approximate quantiles (rank
-    error at most n / 10000) that is verified by counting, with the whole
-    range as a fallback.
+    values.  Each round cuts the ranges that hold a wanted rank into equal parts and counts
+    the values of each part, until the value is the first or last of its part.  No values are
+    sorted or brought together; at most ``MOST_COUNTS`` counts come back per round.
     """
-    spark = distinct.sparkSession
-    stats = {r["feature"]: r for r in distinct.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi")).collect()}
-    wanted = {f: sorted(set(ranks_for(s["n"]))) for f, s in stats.items()}
-    quantiles: dict[str, dict[float, object]] = {}
-    probs = sorted({min(1.0, max(0.0, r / stats[f]["n"] + side * BRACKET))
-                    for f, rs in wanted.items() for r in rs for side in (-1, 1)})
-    if probs:
-        for row in distinct.groupBy("feature").agg(F.percentile_approx(value, probs, 10000).alias("q")).collect():
-            quantiles[row["feature"]] = dict(zip(probs, row["q"]))
-    result: dict[str, dict[int, object]] = {f: {} for f in wanted}
-    pending = dict(wanted)
-    for attempt in range(2):
-        rows = []
-        for f, ranks in pending.items():
-            s = stats[f]
-            for r in ranks:
-                if attempt == 0:
-                    n = s["n"]
-                    lo = quantiles[f][min(1.0, max(0.0, r / n - BRACKET))]
-                    hi = quantiles[f][min(1.0, max(0.0, r / n + BRACKET))]
-                else:
-                    lo, hi = s["lo"], s["hi"]
-                rows.append((f, r, lo, hi))
-        if not rows:
-            break
-        vtype = dict(distinct.dtypes)[value]
-        brackets = spark.createDataFrame(rows, f"feature string, r long, blo {vtype}, bhi {vtype}")
-        cand = distinct.select("feature", value).join(F.broadcast(brackets), "feature")
-        below = cand.groupBy("feature", "r").agg(
-            F.sum(F.when(F.col(value) < F.col("blo"), 1).otherwise(0)).alias("below"))
-        inside = cand.where(F.col(value).between(F.col("blo"), F.col("bhi"))).withColumn(
-            "rn", F.row_number().over(Window.partitionBy("feature", "r").orderBy(value)))
-        picked = (inside.join(below, ["feature", "r"])
-                  .where(F.col("rn") == F.col("r") - F.col("below"))
-                  .select("feature", "r", value).collect())
-        for row in picked:
-            result[row["feature"]][row["r"]] = row[value]
-        pending = {f: [r for r in rs if r not in result[f]] for f, rs in pending.items()}
-        pending = {f: rs for f, rs in pending.items() if rs}
+    stats = distinct.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi")).collect()
+    result: dict[str, dict[int, int]] = {r["feature"]: {} for r in stats}
+    # Wanted ranks by the range they lie in: (feature, lowest, highest value) -> [(rank, rank inside the range)].
+    ranges = {(r["feature"], r["lo"], r["hi"]): [(k, k) for k in sorted(set(ranks_for(r["n"])))] for r in stats}
+    while ranges:
+        parts = max(2, MOST_COUNTS // len(ranges))
+        rows = [(*key, (key[2] - key[1]) // parts + 1) for key in ranges]
+        cut = distinct.sparkSession.createDataFrame(rows, "feature string, lo long, hi long, width long")
+        inside = distinct.select("feature", value).join(F.broadcast(cut), "feature").where(F.col(value).between(F.col("lo"), F.col("hi")))
+        part = F.expr(f"(`{value}` - lo) div width")
+        counts = inside.groupBy("feature", "lo", "hi", part.alias("part")).agg(
+            F.count(F.lit(1)).alias("n"), F.min(value).alias("first"), F.max(value).alias("last")).collect()
+        counts.sort(key=lambda r: (r["feature"], r["lo"], r["hi"], r["part"]))
+        narrower: dict[tuple, list[tuple[int, int]]] = {}
+        for key, found in groupby(counts, key=lambda r: (r["feature"], r["lo"], r["hi"])):
+            below, wanted = 0, list(ranges[key])
+            for r in found:
+                while wanted and wanted[0][1] <= below + r["n"]:
+                    rank, at = wanted.pop(0)
+                    if at - below in (1, r["n"]):
+                        result[r["feature"]][rank] = r["first"] if at - below == 1 else r["last"]
+                    else:
+                        narrower.setdefault((r["feature"], r["first"], r["last"]), []).append((rank, at - below))
+                below += r["n"]
+        ranges = narrower
     return result
 
 
@@ -239,9 +223,13 @@ def _round_stats(distinct, value, centres, sum_type, with_raw):
 
 def fit_kmeans(distinct: DataFrame, value: str = "v", with_raw: bool = True) -> Fit:
     """The reproducible fit: exact starting centres, then integer Lloyd rounds."""
-    picked = kth_smallest(distinct, value, initial_ranks)
-    centres = {f: sorted(set(by_rank.values())) for f, by_rank in picked.items()}
-    return lloyd(distinct, value, centres, with_raw=with_raw)
+    distinct = distinct.persist()
+    try:
+        picked = kth_smallest(distinct, value, initial_ranks)
+        centres = {f: sorted(set(by_rank.values())) for f, by_rank in picked.items()}
+        return lloyd(distinct, value, centres, with_raw=with_raw)
+    finally:
+        distinct.unpersist()
 
 
 def rating_order(clusters: Iterable[Cluster], by: str) -> dict[int, int]:
