@@ -58,24 +58,28 @@ class RuleEnsemble:
 
 
 def fit_rules(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", trees: int = 60, depth: int = 3,
-              penalty: float = 0.002, seed: int = 11) -> RuleEnsemble:
+              penalty: float = 0.002, seed: int = 11, tree_rows: int = 4000) -> RuleEnsemble:
     """Rules learned from ``labelled``, a bounded sample chosen by the caller.
 
-    Its statistics, eight numbers a row, are fitted on the driver.  With one label only, or no
-    rows, the ensemble has no rules and scores everything by the share of label 1.
+    Its statistics, eight numbers a row, are fitted on the driver.  Each tree grows from
+    ``tree_rows`` rows drawn from the sample at most; the weights come from all of it.  With one label
+    only, with too few rows to split, or with none, the ensemble has no rules and scores everything by
+    the share of label 1, or 0.5.
     """
     statistics = text_statistics(F.col(text_col))
     rows = labelled.where(F.col(label_col).isNotNull()).select(*(c.cast("double").alias(n) for n, c in statistics.items()), F.col(label_col).cast("double").alias("_label")).toPandas()
     rows = rows.sort_values(list(rows.columns))
     x, y, names = rows[list(statistics)].to_numpy(float), rows["_label"].to_numpy(float), list(statistics)
     start = float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)))
-    if y.min(initial=1) == y.max(initial=0):
+    if len(set(y)) < 2:
         return RuleEnsemble(start, ())
     random, found = np.random.default_rng(seed), {}
     for _ in range(trees):
-        drawn = random.integers(0, len(y), min(len(y), 4000))
+        drawn = random.integers(0, len(y), min(len(y), tree_rows))
         for rule in _tree_paths(x[drawn], y[drawn], names, depth, random):
             found[rule] = None
+    if not found:
+        return RuleEnsemble(start, ())
     rules = list(found)
     holds = np.stack([_holds(rule, x, names) for rule in rules], 1)
     bias, weights = lasso_logistic(holds.astype(float), y, penalty)

@@ -23,6 +23,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 class Vocabulary:
     strict: tuple[str, ...]
     soft: tuple[str, ...]
+    harmless: tuple[str, ...] = ()
     soft_limit: int = 2
 
 
@@ -44,26 +45,26 @@ def _words(*lines: str) -> tuple[str, ...]:
 
 # One of these alone rejects an address.
 ADULT = _words(
-    "adult adults bdsm blowjob blowjobs bukkake camgirl camgirls camsex creampie cuckold cumshot cumshots deepthroat dildo dildos escort escorts",
+    "adult adults adultvideo adultvideos bdsm blowjob blowjobs bukkake camgirl camgirls camsex creampie cuckold cumshot cumshots deepthroat dildo dildos escort escorts escortservice",
     "fetish fetishes gangbang gangbangs handjob hardcore-sex hentai hookers hotsex livesex masturbation milf milfs naked-girls nsfw nudes onlyfans-leaks orgasm orgasms orgy",
-    "porn porno pornhub pornos pornographic pornography pornstar pornstars sexcam sexcams sexchat sexdating sexo sexshop sextape sexting sexvideo sexvideos sexy-girls shemale shemales",
-    "slut sluts softcore striptease strippers swingers threesome threesomes upskirt webcamsex xnxx xrated xvideos xxx xxxvideos",
+    "porn porno pornhub pornos pornographic pornography pornstar pornstars sexcam sexcams sexchat sexdating sexshop sextape sexting sexvideo sexvideos sexy-girls shemale shemales",
+    "slut sluts softcore striptease strippers swingerclub threesome threesomes upskirt webcamsex xnxx xrated xvideos xxx xxxvideos",
     "erotik erotika erotisch fkk huren pornofilme sexfilme nackt nutten",  # German
     "baise branlette escorte escortes porno-gratuit putes salope salopes",  # French
-    "culos follando mamadas pornografia prostitutas putas tetas zorras",  # Spanish
-    "buceta gostosas pornografico scopare troie zoccole puttane",  # Portuguese, Italian
+    "culos follando mamadas pornografia prostitutas putas tetas",  # Spanish
+    "buceta gostosas pornografico scopare zoccole puttane",  # Portuguese, Italian
     "seks sekswerk sikis porr knulla dupeczki cipki ruchanie",  # Dutch, Turkish, Swedish, Polish
     "порно секс эротика проститутки шлюхи 色情 成人 エロ アダルト 야동")  # Russian, Chinese, Japanese, Korean
 GAMBLING = _words(
     "casino casinos gambling jackpots roulette sportsbook sportsbooks slotmachine slotmachines bookmaker bookmakers bookies baccarat",
-    "spielautomaten spielothek sportwetten tragamonedas apuestas apostas scommesse tragaperras kasino kasyno kumarhane kumar togel judi казино 赌场 博彩 カジノ 카지노")
+    "spielautomaten spielothek sportwetten tragamonedas apuestas apostas scommesse tragaperras kasino kasyno kumarhane togel judi-online situs-judi казино 赌场 博彩 カジノ 카지노")
 DRUGS_SOLD = _words("viagra cialis levitra kamagra sildenafil tadalafil xenical phentermine")
 JUNK = _words("spam spammer spammers spamming malware phishing warez keygen keygens adserver adservers doubleclick clickbait popunder popunders")
 
 # Harmless alone, so two different ones are needed.
 OFFERS = _words(
     "bargain bargains bonus bonuses buy cash cashback cheap cheaper cheapest clearance coupon coupons deal deals discount discounts discounted free freebie freebies",
-    "giveaway giveaways lowest offer offers prize prizes promo promos promotion promotions reward rewards sale sales voucher vouchers win winner winners winning",
+    "giveaway giveaways lowest offer offers prize prizes promo promos promotion promotions reward rewards sale sales voucher vouchers winner winners",
     "gratis kostenlos billig rabatt gutschein gewinn gewinnen gratuit gratuits promotions barato baratos descuento descuentos ofertas ganar gratuito sconto sconti offerte",
     "desconto descontos korting goedkoop darmowe tanie бесплатно скидки")
 BETS = _words("bet bets bettor bettors betting blackjack bingo jackpot lottery lotteries lotto odds poker slot slots wager wagers wagering wetten wette pari paris-sportifs apuesta aposta ставки")
@@ -74,12 +75,20 @@ ADS = _words(
     "ad ads adv advert adverts advertise advertising advertisement advertisements adclick adclicks affiliate affiliates affiliation banner banners beacon click clicks clicktrack",
     "pixel popup popups redirect redirects sponsor sponsored sponsors track tracker trackers tracking traffic werbung publicite publicidad pubblicita реклама")
 MEETINGS = _words(
-    "amateur amateurs babe babes bride brides cam cams dating erotic erotica girls hookup hookups horny hot kinky lingerie nude nudes nudity naked sex sexual sexy singles strip stripper teen teens topless webcam webcams",
+    "amateur amateurs babe babes bride brides cam cams dating erotic erotica hookup hookups horny hot kinky lingerie nude nudes nudity naked sex sexual sexy singles strip stripper teen teens topless webcam webcams",
     "chicas desnudas rencontre rencontres partnersuche знакомства")
 REMEDIES = _words("diet diets pill pills pharmacy pharmacies meds prescription steroid steroids slimming weightloss supplement supplements apotheke farmacia pharmacie аптека")
 FAKES = _words("replica replicas fake fakes counterfeit knockoff knockoffs crack cracked cracks hack hacks hacked nulled serial serials torrent torrents farm farms backlink backlinks essay essays seo followers likes")
 
+# Phrases in which a term means something else; terms inside them do not count.
+HARMLESS = _words(
+    "adult-education adult-learning adult-learners adult-learner adult-literacy adult-school adult-social-care adult-nursing adult-care adult-autism adult-adhd young-adult young-adults",
+    "adult-fiction adult-size adult-sizes adult-children adult-supervision adult-daycare ford-escort police-escort security-escort military-escort",
+    "anti-phishing phishing-awareness phishing-protection phishing-prevention phishing-attack phishing-attacks phishing-email phishing-emails report-phishing anti-malware malware-removal",
+    "malware-analysis malware-protection anti-spam spam-filter spam-filters spam-folder wire-strippers paint-strippers cable-strippers wax-strippers russian-roulette")
+
 SPAM = Vocabulary(
+    harmless=HARMLESS,
     strict=ADULT + GAMBLING + DRUGS_SOLD + JUNK,
     soft=tuple(w for w in dict.fromkeys(OFFERS + BETS + MONEY + ADS + MEETINGS + REMEDIES + FAKES) if w not in ADULT))
 
@@ -112,22 +121,33 @@ def judge_url(url: Column, host: Column, path: Column, rules: Sequence[Rule] = (
 @lru_cache(maxsize=8)
 def _automaton(vocabulary: Vocabulary) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for strict, terms in ((False, vocabulary.soft), (True, vocabulary.strict)):
+    for kind, terms in (("soft", vocabulary.soft), ("strict", vocabulary.strict), ("harmless", vocabulary.harmless)):
         for term in terms:
-            automaton.add_word(term.lower(), (strict, term.lower()))
+            automaton.add_word(term.lower(), (kind, term.lower()))
     automaton.make_automaton()
     return automaton
 
 
 def count_terms(url: str | None, vocabulary: Vocabulary) -> tuple[int, int]:
-    """Different strict and soft terms that stand alone in ``url``."""
-    text, found = (url or "").lower(), set()
-    for end, (strict, term) in _automaton(vocabulary).iter(text):
+    """Different strict and soft terms that stand alone in ``url``, outside harmless phrases.
+
+    Terms that begin with another one found, such as ``offers`` beside ``offer``, count with it.
+    """
+    text, found = (url or "").lower().replace("_", "-"), []
+    for end, (kind, term) in _automaton(vocabulary).iter(text):
         start = end - len(term) + 1
         if not text[max(0, start - 1):start].isalnum() and not text[end + 1:end + 2].isalnum():
-            found.add((strict, term))
-    strict = sum(s for s, _ in found)
-    return strict, len(found) - strict
+            found.append((kind, term, start, end))
+    phrases = [(start, end) for kind, _, start, end in found if kind == "harmless"]
+    counts = []
+    for counted in ("strict", "soft"):
+        terms = sorted({term for kind, term, a, b in found if kind == counted and not any(start <= a and b <= end for start, end in phrases)})
+        families: list[str] = []
+        for term in terms:
+            if not families or not term.startswith(families[-1]):
+                families.append(term)
+        counts.append(len(families))
+    return counts[0], counts[1]
 
 
 def _counter(vocabulary: Vocabulary):
