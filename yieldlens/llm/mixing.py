@@ -52,23 +52,24 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
     """One row per row of ``docs``: doc_id, text_hash, size, source_size, target, copies.
 
     ``size`` is the number of words; null, empty and blank texts have none and get no copies.
-    ``copies`` is 0 to ``most``.  ``weight_col`` favours documents within their source (null or
-    negative: 0); without it all documents of a source have equal chances.  The random numbers come
+    ``copies`` is 0 to ``most``.  Within its source a document is taken with odds in proportion to
+    ``weight_col`` (null or negative: 0), or without it to the square root of its size, which favours
+    long texts a little.  The random numbers come
     from id, text and ``seed``, so reruns agree and repeated rows rank alike.
     """
-    own = F.lit(1.0) if weight_col is None else F.greatest(F.coalesce(F.col(weight_col).cast("double"), F.lit(0.0)), F.lit(0.0))
+    size = F.coalesce(F.regexp_count(text_col, F.lit(WORDS)), F.lit(0)).cast("long")
+    own = F.sqrt(size) if weight_col is None else F.greatest(F.coalesce(F.col(weight_col).cast("double"), F.lit(0.0)), F.lit(0.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text_hash(text_col)), F.lit(1 << 52))
     sized = saved(docs.select(
         F.col(id_col).alias("doc_id"), text_hash(text_col).alias("text_hash"), F.col(source_col).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORDS)), F.lit(0)).cast("long").alias("size"), own.alias("own"),
+        size.alias("size"), own.alias("own"),
         ((draw + 0.5) / float(1 << 52)).alias("u")))
     targets = source_targets(sized, share, weights, float(most))
-    means = sized.groupBy("source").agg((F.sum(F.col("size") * F.col("own")) / F.sum("size")).alias("mean"))
-    targets = _beside(targets, means, "source")
+    targets = _beside(targets, _copies_per_odds(sized, targets, float(most)), "source")
 
-    expected = F.least(F.lit(float(most)), F.col("target") / F.col("source_size") * F.col("own") / F.col("mean"))
+    expected = F.least(F.lit(float(most)), F.coalesce(F.col("own") * F.col("scale"), F.lit(float(most))))
     ranked = (_beside(sized, small_side(saved(targets)), "source")
-              .withColumn("expected", F.when((F.col("size") > 0) & (F.col("mean") > 0), expected).otherwise(0.0))
+              .withColumn("expected", F.when((F.col("size") > 0) & (F.col("own") > 0), expected).otherwise(0.0))
               .withColumn("whole", F.floor("expected")).withColumn("part", F.col("expected") - F.col("whole")))
     odds = F.col("u") / (1 - F.col("u")) * (1 - F.col("part")) / F.col("part")
     place = F.least(F.floor(odds / (1 + odds) * F.lit(float(STEPS ** LEVELS))), F.lit(STEPS ** LEVELS - 1))
@@ -107,6 +108,21 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
     return taken.select("doc_id", "text_hash", "size", "source_size", "target", copies.alias("copies"))
 
 
+def _copies_per_odds(sized: DataFrame, targets: DataFrame, most: float) -> DataFrame:
+    """scale per source: with ``own * scale`` copies of each document, ``most`` at most, a source reaches its target.
+
+    Documents of nearly the same odds form a class, so only a bounded number of classes per source is put
+    in order.  Those with the highest odds are filled up first; null means that all are.
+    """
+    classes = sized.where("size > 0 and own > 0").groupBy("source", F.floor(F.log2("own") * 32).alias("class")).agg(
+        F.sum("size").alias("words"), F.sum(F.col("size") * F.col("own")).alias("weighed"), F.max("own").alias("top"))
+    order = Window.partitionBy("source").orderBy(F.col("class").desc())
+    full = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum("weighed").over(order.rowsBetween(0, Window.unboundedFollowing))
+    scaled = _beside(classes, targets, "source").withColumn("scale", (F.col("target") - most * full) / rest)
+    return scaled.groupBy("source").agg(F.max(F.when(F.col("scale") * F.col("top") <= most, F.col("scale"))).alias("scale"))
+
+
 def _beside(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left`` with the columns of ``right`` for its ``key``; null matches null."""
     right = right.withColumnRenamed(key, "_key")
