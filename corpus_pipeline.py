@@ -60,11 +60,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training mix: each document as often as it is taken, ``copy`` counting from 1."""
+    """The training mix: each document as often as it is taken, ``copy`` counting from 1 in place of a column of that name."""
     taken = mix_sources(docs).where("copies > 0").groupBy("doc_id", "text_hash").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
     # Repeated rows rank alike; together they stand for all their copies.
     taken = taken.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.ceil(F.col("copies") / F.col("rows")).cast("int").alias("_copies"))
-    return _of(docs, taken).select("doc.*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != "copy"]
+    return _of(docs, taken).select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
 
 
 def _of(docs: DataFrame, rows: DataFrame) -> DataFrame:
