@@ -43,7 +43,7 @@ def byte_values(seed: int, lower: bool = False) -> np.ndarray:
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverses
     if len(_powers) <= n:
-        size = max(2 * BLOCK_BYTES, n + 1)
+        size = max(BLOCK_BYTES >> 2, 2 * n + 1)
         up = np.full(size, BASE, np.uint64)
         down = np.full(size, pow(BASE, -1, 1 << 64), np.uint64)
         up[0] = down[0] = 1

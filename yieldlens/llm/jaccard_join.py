@@ -1,18 +1,19 @@
 """Near-duplicate documents by an exact Jaccard join over word shingles.
 
-Documents with equal shingle sets form one group.  Each group's shingles are ordered by how
-common they are, rarest first; two sets can only reach the similarity if they share a shingle of
-their prefixes, so only prefixes are joined.  Size and position bounds drop most group pairs, the
-rest are verified on the whole sets, and verified links are expanded back to all members.
+A set's shingles are ordered by how common they are, rarest first; two sets can only reach the
+similarity if they share a shingle of their prefixes.  Documents with the same prefix and size
+form one group, and each group's prefix is listed once.  Shingles that join no groups are filtered
+out; the rest are expanded to the groups' members, the distinct sets.  Size and position bounds and a
+small sketch of each set drop most pairs of members, the others are verified on the whole sets.
 
 Large families of near copies are not turned into all their pairs.  First passes compare each
-group with a few others that share a prefix shingle with it; afterwards only pairs that lie in
-different components are still of interest, and all of those are compared.
+set with a few others that share a prefix shingle with it; afterwards only pairs that lie in
+different components are still of interest, and all of those are judged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,14 @@ WORD_BYTES = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LEADERS = 8
 STAR_ROUNDS = 2
 
-# A task that lists prefixes remembers so many sets, to skip their copies.
+# Text hashed at a time; arrays over it take some hundred times as much memory.
+BLOCK_BYTES = 1 << 18
+
+# Bits of a set's sketch, and the parts of a large component that get its name apart from each other.
+SKETCH = 512
+PARTS = 16
+
+# A task that lists prefixes remembers so many groups, to skip their other members.
 MOST_REMEMBERED = 500_000
 # A shingle is frequent if its bucket of the frequency table holds so many times the usual count.
 FREQUENT = 16
@@ -55,35 +63,44 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     common = frequency_sketch(rows.select("text"), lambda batch: (s for _, s in shingle_sets(batch.column("text"), words)))
     common = docs.sparkSession.sparkContext.broadcast(common)
 
+    def prefix(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """The rarest shingles of which similar sets share one, how common each is, and the key of the set's group."""
+        counts, n = common.value, len(shingles)
+        frequency = counts[(shingles & np.uint64(len(counts) - 1)).astype(np.int64)]
+        rare = np.lexsort((shingles, frequency))[:n - -(-num * n // den) + 1]
+        return shingles[rare], frequency[rare], set_key(np.append(shingles[rare], np.uint64(n)))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int32)
+            keys, groups, sizes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int32)
+            sketches = np.zeros((len(batch), SKETCH // 64), np.int64)
             for row, shingles in shingle_sets(batch.column("text"), words):
-                keys[row], sizes[row] = set_key(shingles), len(shingles)
+                keys[row], groups[row], sizes[row], sketches[row] = set_key(shingles), prefix(shingles)[2], len(shingles), sketch(shingles)
+            offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * (SKETCH // 64))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
-                                              "n_shingles": sizes, "set_key": pa.array(keys, mask=sizes == 0)})
+                                              "n_shingles": sizes, "set_key": pa.array(keys, mask=sizes == 0), "group_key": groups,
+                                              "sketch": pa.ListArray.from_arrays(offsets, pa.array(sketches.ravel()))})
 
-    members = saved(rows.mapInArrow(describe, "doc_id long, text_hash long, n_shingles int, set_key long"))
-    groups = members.where("set_key is not null").groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("one"), F.min("doc_id").alias("doc_id"))
+    members = saved(rows.mapInArrow(describe, "doc_id long, text_hash long, n_shingles int, set_key long, group_key long, sketch array<long>"))
+    sets = saved(members.where("set_key is not null").groupBy("set_key").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("one"), F.min("doc_id").alias("doc_id"),
+        F.min(F.struct("group_key", "n_shingles", "sketch")).alias("of")).select("set_key", "one", "doc_id", "of.*"))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, listed = common.value, set()
-        frequent = FREQUENT * (1 + counts.mean())
+        listed = set()
+        frequent = FREQUENT * (1 + common.value.mean())
         for batch in batches:
             out, waiting = [], 0
             for _, shingles in shingle_sets(batch.column("text"), words):
-                n, key = len(shingles), set_key(shingles)
-                if key in listed:
+                rare, frequency, group = prefix(shingles)
+                if group in listed:
                     continue
                 if len(listed) == MOST_REMEMBERED:
                     listed.clear()
-                listed.add(key)
-                length = n - -(-num * n // den) + 1
-                frequency = counts[(shingles & np.uint64(len(counts) - 1)).astype(np.int64)]
-                rare = np.lexsort((shingles, frequency))[:length]
-                out.append((shingles[rare].view(np.int64), np.where(frequency[rare] > frequent, key, 0), key, n, length))
-                waiting += length
+                listed.add(group)
+                key = set_key(shingles)
+                out.append((rare.view(np.int64), np.where(frequency > frequent, key, 0), key, len(shingles), len(rare)))
+                waiting += len(rare)
                 if waiting > 200_000:
                     yield _prefix_rows(out)
                     out, waiting = [], 0
@@ -97,15 +114,27 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         tokens.withColumn("previous", F.lag("set_key").over(together.orderBy("set_key")))
         .withColumn("low", F.min("set_key").over(together)).withColumn("high", F.max("set_key").over(together))
         .where("(part != 0 or low != high) and (previous is null or previous != set_key)").select("token", "set_key", "n", "pos"))
+    # Most groups have one member, which stands for itself.  The others are expanded, and their members also meet at the group's own key.
+    several = sets.groupBy("group_key").count().where("count > 1").select("group_key")
+    several = saved(sets.join(several, "group_key").select("group_key", "set_key", "n_shingles"))
+    listed = shared.join(several.drop("n_shingles"), "set_key", "left")
+    expanded = listed.where("group_key is not null").select("token", "group_key", "n", "pos").distinct().join(several.drop("n_shingles"), "group_key")
+    shared = (listed.where("group_key is null").select("token", "set_key", "n", "pos").union(expanded.select("token", "set_key", "n", "pos"))
+              .union(several.select(F.col("group_key").alias("token"), "set_key", F.col("n_shingles").alias("n"), F.lit(0).alias("pos"))))
 
     def possible(a_n: Column, a_pos: Column, b_n: Column, b_pos: Column) -> Column:
         """Whether sets of these sizes can be similar enough, their first common shingle being at these positions."""
         most = F.least(a_n - a_pos, b_n - b_pos)
         return ((a_n * den >= b_n * num) & (b_n * den >= a_n * num) & (most * (num + den) >= (a_n + b_n) * num))
 
-    def beside(pairs: DataFrame, describe_set: Callable[[np.ndarray], np.ndarray], kind: str) -> DataFrame:
-        """``pairs`` with what ``describe_set`` makes of the two sets, as left and right."""
-        wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_key").join(groups, "set_key")
+    def alike(a_n: Column, a_sketch: Column, b_n: Column, b_sketch: Column) -> Column:
+        """Whether the sketches allow the similarity: sets differ in at least as many members as their sketches in bits."""
+        apart = F.aggregate(F.zip_with(a_sketch, b_sketch, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+        return apart * (num + den) <= (a_n + b_n) * (den - num)
+
+    def beside(pairs: DataFrame) -> DataFrame:
+        """``pairs`` with the shingles of the two sets, as left and right."""
+        wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_key").join(sets, "set_key")
         wanted = small_side(saved(wanted.select("one.*")))
         texts = rows.join(wanted, rows.doc_id.eqNullSafe(wanted.doc_id) & (rows.text_hash == wanted.text_hash), "left_semi")
 
@@ -113,26 +142,18 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             for batch in batches:
                 found = [s for _, s in shingle_sets(batch.column("text"), words)]
                 for k in range(0, len(found), 500):
-                    parts = [describe_set(s) for s in found[k:k + 500]]
+                    parts = [s.view(np.int64) for s in found[k:k + 500]]
                     offsets = pa.array(np.concatenate(([0], np.cumsum([len(x) for x in parts]))).astype(np.int32))
                     yield pa.RecordBatch.from_pydict({"set_key": [set_key(s) for s in found[k:k + 500]],
                                                       "described": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts)))})
 
-        described = texts.select("text").mapInArrow(describe_texts, f"set_key long, described array<{kind}>")
+        described = texts.select("text").mapInArrow(describe_texts, "set_key long, described array<long>")
         return pairs.join(described.toDF("a", "left"), "a").join(described.toDF("b", "right"), "b")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """Those of the ``pairs`` (a, b) whose whole sets are similar enough.
-
-        Outlines, a count of shingles for each of 256 ranges of hashes, come first: two sets share
-        at most the smaller count of each range, which rules out most pairs at little cost.
-        """
-        outlined = beside(saved(pairs.distinct()), outline, "int")
-        most = F.aggregate(F.zip_with("left", "right", lambda x, y: F.least(x, y)), F.lit(0), lambda n, x: n + x)
-        every = F.aggregate(F.concat("left", "right"), F.lit(0), lambda n, x: n + x)
-        likely = saved(outlined.where(most * (num + den) >= every * num).select("a", "b").distinct())
+        """Those of the ``pairs`` (a, b) whose whole sets are similar enough."""
         both = F.size(F.array_intersect("left", "right"))
-        compared = beside(likely, lambda s: s.view(np.int64), "long")
+        compared = beside(saved(pairs.distinct()))
         return saved(compared.where(both * (num + den) >= (F.size("left") + F.size("right")) * num).select("a", "b").distinct())
 
     def apart(placed: DataFrame, links: DataFrame) -> DataFrame:
@@ -146,23 +167,32 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     for turn in range(STAR_ROUNDS):
         order = F.xxhash64(F.lit(turn), "set_key", F.pmod("token", F.lit(LEADERS)))
         first = placed.groupBy("token").agg(F.min(F.struct(order.alias("order"), "set_key", "n", "pos", "component")).alias("first"))
-        stars = verified(placed.join(first, "token").where("component != first.component")
-                         .where(possible(F.col("first.n"), F.col("first.pos"), F.col("n"), F.col("pos")))
-                         .select(F.least("set_key", "first.set_key").alias("a"), F.greatest("set_key", "first.set_key").alias("b")))
+        stars = (placed.join(first, "token").where("component != first.component")
+                 .where(possible(F.col("first.n"), F.col("first.pos"), F.col("n"), F.col("pos")))
+                 .select(F.least("set_key", "first.set_key").alias("a"), F.greatest("set_key", "first.set_key").alias("b")).distinct())
+        x, y = (sets.select(F.col("set_key").alias(k), F.struct("n_shingles", "sketch").alias(f"{k}_set")) for k in "ab")
+        stars = stars.join(x, "a").join(y, "b").where(alike(*(F.col(f"{k}_set.{c}") for k in "ab" for c in ("n_shingles", "sketch"))))
+        stars = verified(stars.select("a", "b"))
         links = stars if links is None else links.union(stars)
         placed = apart(placed, links)
+    placed = saved(placed.join(sets.select("set_key", "sketch"), "set_key"))
     x, y = placed.alias("x"), placed.alias("y")
     rest = verified(
         x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.set_key") < F.col("y.set_key"))
                & (F.col("x.component") != F.col("y.component"))
-               & possible(F.col("x.n"), F.col("x.pos"), F.col("y.n"), F.col("y.pos")))
+               & possible(F.col("x.n"), F.col("x.pos"), F.col("y.n"), F.col("y.pos"))
+               & alike(F.col("x.n"), F.col("x.sketch"), F.col("y.n"), F.col("y.sketch")))
         .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")))
     linked = components(links.union(rest)).withColumnRenamed("node", "set_key")
 
-    named = groups.select("set_key", "doc_id").join(linked, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    names = named.select("set_key", "component").join(names, "component").select("set_key", "component_id", F.col("component").alias("component_key"))
-    return members.join(names, "set_key", "left").select(
+    # A large component gets its name in several parts, so that its members need not meet in one task.
+    linked = saved(linked.join(sets.select("set_key", "doc_id"), "set_key").withColumn("part", F.pmod("set_key", F.lit(PARTS)).cast("int")))
+    names = linked.groupBy("component").agg(F.min("doc_id").alias("component_id")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    linked = linked.select("set_key", "component", "part").join(names, ["component", "part"]).select("set_key", "component", "component_id")
+    names = sets.select("set_key", "doc_id").join(linked, "set_key", "left").select(
+        "set_key", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce("component", "set_key").alias("component_key"))
+    return members.select("doc_id", "text_hash", "n_shingles", "set_key").join(names, "set_key", "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"),
         F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "component_key", "text_hash")
 
@@ -170,7 +200,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct shingle hashes) of each text that has words."""
     values = byte_values(5, lower=True)
-    for row, data, offsets in text_blocks(column):
+    for row, data, offsets in text_blocks(column, BLOCK_BYTES):
         starts, ends, text_words = find_words(data, offsets, WORD_BYTES)
         hashes = range_hashes(values[data], starts, ends)
         starts, ends, first = window_ranges(text_words, words)
@@ -180,9 +210,10 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray
             yield row + int(k), found[np.concatenate(([True], found[1:] != found[:-1]))]
 
 
-def outline(shingles: np.ndarray) -> np.ndarray:
-    """How many shingles lie in each of 256 equal ranges of hashes."""
-    return np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.int32)
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """``SKETCH`` bits as 64-bit numbers: whether each range of hashes holds an odd number of shingles."""
+    counts = np.bincount((shingles >> np.uint64(65 - SKETCH.bit_length())).astype(np.int64), minlength=SKETCH)
+    return np.packbits(counts & 1).view(np.int64)
 
 
 def set_key(shingles: np.ndarray) -> int:

@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ CODE_BITS = 15
 SHORTEST, LONGEST_STEM, LONGEST_KNOWN = 3, 10, 40
 PUNCTUATION = ".,;:?'\"-)[]{}<>/"  # never a letter
 NO_SEPARATORS = {ord(c): None for c in ".-_*·"}
-MOST_KNOWN = 200_000  # words of up to LONGEST_KNOWN characters whose weights a task remembers
+MOST_KNOWN = 100_000  # words of up to LONGEST_KNOWN characters whose weights a task remembers
 
 _CODES = np.zeros(256, np.uint64)
 _CODES[97:123] = _CODES[65:91] = np.arange(1, 27)
@@ -235,9 +234,9 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, most_stems: int = 50_000,
         if rate > 5 * other and surprise > 18:
             model.weights[stem] = math.log(rate / other)
 
-    @F.pandas_udf("double")
-    def evidence(texts: pd.Series) -> pd.Series:
-        return texts.map(model.evidence).astype(float)
+    @F.arrow_udf("double")
+    def evidence(texts: pa.Array) -> pa.Array:
+        return pa.array([model.evidence(t.as_py()) for t in texts], pa.float64())
 
     seen = labelled.select(evidence("text").alias("x"), "label").groupBy("x", "label").count().toPandas()
     model.bias, model.slope = _logistic(seen["x"].to_numpy(float), seen["label"].to_numpy(float), seen["count"].to_numpy(float))
@@ -268,9 +267,10 @@ def toxicity_score(model: ToxicityModel, spark):
     """A column function that scores whole texts; null and empty texts get the score of no evidence."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        # Texts become Python strings one at a time, so a batch is held once.
         model = shared.value
-        return texts.map(lambda t: model.probability(model.evidence(t))).astype(float)
+        return pa.array([model.probability(model.evidence(t.as_py())) for t in texts], pa.float64())
 
     return score
