@@ -92,6 +92,8 @@ def test_compaction_merges_files_and_keeps_rows(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "warehouse"))
     for day in DAYS[:3]:
         daily.load_and_score(landing, wh, day)
+    for pool in "xyz":
+        wh.append("dds", "pool_daily_history", history(spark, (pool, DAYS[0], 1)))
     tables = [t for t in [*TABLES, *EXTRA_TABLES] if wh.exists(*t)]
     before, sizes = {t: rows(wh, *t) for t in tables}, {r.table_name: r.files for r in table_sizes(wh).collect()}
     maintenance.compact(wh)

@@ -75,8 +75,9 @@ def compact(wh: Warehouse, file_bytes: int = FILE_BYTES) -> None:
             continue
         if (layer, name) in PARTITIONED:
             rows = wh.read(layer, name, [r["partition"] for r in crowded])
-            # Adaptive execution gives each partition's rows to one task, or to more if they are many.
-            rows = rows.hint("rebalance", wh.partition(layer, name))
+            # Adaptive execution gives each day's rows to one task, or to more if they are many; months are always written so.
+            if PARTITIONED[layer, name] == "date_":
+                rows = rows.hint("rebalance", F.col("date_"))
         else:
             rows = wh.read(layer, name).coalesce(int(crowded[0]["needed"]))
         wh.replace(layer, name, rows)
