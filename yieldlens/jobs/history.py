@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldlens.jobs.common import landing
@@ -78,6 +78,29 @@ def stale_bridge_pairs(spark: SparkSession, landing_dir: str) -> DataFrame:
             .select("pool_id", "rew_token_addr", "last_listed"))
 
 
+def pool_token_periods(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every period in which a kept pool listed a reward token, as the bridge pairs have no dates."""
+    return token_periods(staging.staged_pools_all_days(landing(spark, landing_dir)))
+
+
+def token_periods(staged: DataFrame) -> DataFrame:
+    """(pool_id, rew_token_addr, valid_from, valid_to, days, is_current) from pool_id, run_date and rewardtokens.
+
+    A period is a longest stretch of a pool's successive rows that all list the token, whatever the
+    days between them; ``is_current`` if it reaches the pool's last row.  Windows hold one pool's run days.
+    """
+    days = Window.partitionBy("pool_id").orderBy("run_date")
+    numbered = staged.select("pool_id", "run_date", "rewardtokens", F.row_number().over(days).alias("nth"),
+                             F.lead("run_date").over(days).isNull().alias("last"))
+    listed = (numbered.select("pool_id", "run_date", "nth", "last", F.explode(F.array_distinct("rewardtokens")).alias("rew_token_addr"))
+              .where("rew_token_addr is not null"))
+    # In a stretch without a gap, the pool's count of days and the token's grow together.
+    stretch = F.col("nth") - F.row_number().over(Window.partitionBy("pool_id", "rew_token_addr").orderBy("run_date"))
+    return (listed.withColumn("stretch", stretch).groupBy("pool_id", "rew_token_addr", "stretch")
+            .agg(F.min("run_date").alias("valid_from"), F.max("run_date").alias("valid_to"), F.count("*").alias("days"), F.max("last").alias("is_current"))
+            .drop("stretch"))
+
+
 def approx_distinct_reward_tokens(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Estimated distinct reward tokens named by kept pools per run day and chain (HyperLogLog)."""
     kept = staging.kept_pools_all_days(landing(spark, landing_dir), skip_failed_days=False)

@@ -29,22 +29,25 @@ def scan_token_market(spark: SparkSession, landing_dir: str) -> DataFrame:
     return landed.scan_token_market(landing(spark, landing_dir))
 
 
+def reply_outcome():
+    """Listing and history replies are ok on status success and failed otherwise."""
+    return F.when(F.col("status") == "success", "ok").otherwise("failed")
+
+
+def token_outcome():
+    """A token reply with an error is skipped, one with a rate-limit status must be retried, others are ok."""
+    return F.when(F.col("error").isNotNull(), "skip").when(F.col("status").isNotNull(), "retry").otherwise("ok")
+
+
 def triage_responses(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Count landed responses per source, day and outcome (ok, skip, retry, failed).
 
-    Listing and history replies are ok on status success and failed
-    otherwise; a token reply with an error is skipped, one with a rate-limit
-    status must be retried, anything else is ok.
+    See ``reply_outcome`` and ``token_outcome`` for the rules.
     """
     land = landing(spark, landing_dir)
-    ok_or_failed = F.when(F.col("status") == "success", "ok").otherwise("failed")
-    pools = land.pool_feed().select(F.lit("pools").alias("source"), "fetched_at", ok_or_failed.alias("outcome"))
-    history = land.pool_points().select(F.lit("history").alias("source"), "fetched_at",
-                                        ok_or_failed.alias("outcome"))
-    tokens = land.token_market().select(
-        F.lit("tokens").alias("source"), "fetched_at",
-        F.when(F.col("error").isNotNull(), "skip").when(F.col("status").isNotNull(), "retry")
-        .otherwise("ok").alias("outcome"))
+    pools = land.pool_feed().select(F.lit("pools").alias("source"), "fetched_at", reply_outcome().alias("outcome"))
+    history = land.pool_points().select(F.lit("history").alias("source"), "fetched_at", reply_outcome().alias("outcome"))
+    tokens = land.token_market().select(F.lit("tokens").alias("source"), "fetched_at", token_outcome().alias("outcome"))
     return (pools.unionByName(history).unionByName(tokens)
             .groupBy("source", F.to_date("fetched_at").alias("day"), "outcome")
             .agg(F.count(F.lit(1)).alias("rows")))

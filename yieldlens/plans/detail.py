@@ -70,10 +70,10 @@ def project_dim(staged_pools: DataFrame) -> DataFrame:
 # -- pool snapshots --------------------------------------------------------
 
 def pool_snapshot_candidates(staged_pools: DataFrame, day_col: str | None = None,
-                             day: dt.date | None = None) -> DataFrame:
-    """Imputed snapshot rows with names and a list of detail-limit violations."""
+                             day: dt.date | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Imputed snapshot rows with names, their columns ``keep`` and a list of detail-limit violations."""
     date_ = F.col(day_col) if day_col else F.lit(day)
-    rows = staged_pools.select("pool_id", date_.cast("date").alias("date_"), "chain", "project", "symbol",
+    rows = staged_pools.select(*keep, "pool_id", date_.cast("date").alias("date_"), "chain", "project", "symbol",
                                "tvlusd", "apybase", "apyreward", "apy", "rewardtokens")
     rows = impute_yields(rows)
     checks = [(name, "too_long", F.length(name) > limit) for name, limit in DETAIL_LIMITS.items()]

@@ -92,6 +92,9 @@ EXTRA_TABLES: dict[tuple[str, str], StructType] = {
     ("audit", "history_corrections"): _schema(
         ("correction", LongType()), ("pool_id", StringType()), ("date_", DateType()), ("old_tvlusd", LongType()), ("tvlusd", LongType()),
         ("old_apy", APY), ("apy", APY), ("old_apybase", APY), ("apybase", APY), ("old_apyreward", APY), ("apyreward", APY)),
+    ("audit", "restored_pools"): _schema(
+        ("pool_id", StringType()), ("date_", DateType()), ("listed_on", DateType()), ("chain", StringType()), ("project", StringType()),
+        ("symbol", StringType()), ("tvlusd", LongType()), ("apy", APY), ("apybase", APY), ("apyreward", APY), ("rewardtokens", ArrayType(StringType()))),
 }
 
 # Tables partitioned on disk: by their date, or by the first day of its month.
