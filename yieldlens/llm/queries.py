@@ -21,7 +21,7 @@ from yieldlens.llm.url_filter import Rule, judge_url, url_host, url_path
 SITE_RULES = (
     Rule("org", "/", allow=True),
     Rule("example.org", "/es/", allow=False),
-    Rule("example.org", "/en/1", allow=True),
+    Rule("example.org", "/en/1", allow=False),
     Rule("com", "/fr/", allow=True),
     Rule("com", "/de/", allow=False),
 )
