@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from yieldlens.operators import kmeans
+from yieldlens.operators import growing_kmeans, kmeans
 
 
 def _features(spark, values, partitions):
@@ -69,3 +69,22 @@ def test_rating_orders():
     assert kmeans.rating_order(cs, "abs_mean") == {2: 1, 1: 2}
     assert kmeans.rating_order(cs, "mean_abs") == {1: 1, 2: 2}
     assert kmeans.rating_order(cs, "mean") == {2: 1, 1: 2}
+
+
+@pytest.mark.parametrize("shares", [2, 200])
+def test_growing_values_are_stored_once_and_fitted_as_each_run_would(spark, monkeypatch, shares):
+    monkeypatch.setattr(growing_kmeans, "SHARES", shares)
+    rng = random.Random(5)
+    runs = ["a", "b", "c"]
+    # Nothing is known of "late" in the first run; many values come again in later runs.
+    rows = [("wide", rng.randint(0, 2), int(rng.paretovariate(0.5) * 100), rng.randint(-50, 50)) for _ in range(600)]
+    rows += [("low", rng.randint(0, 2), rng.randint(-9, 9), 1) for _ in range(200)] + [("late", rng.randint(1, 2), 7, 3) for _ in range(4)]
+    values = spark.createDataFrame(rows, "feature string, since int, v bigint, raw int").withColumn("raw", F.col("raw").cast("decimal(38,10)"))
+    repeated = values.withColumn("run", F.explode(F.expr("sequence(since, 2)")))
+    named = repeated.withColumn("feature", F.concat_ws(" ", F.expr("element_at(array('a', 'b', 'c'), run + 1)"), "feature"))
+    assert growing_kmeans.fit_growing(values, runs) == kmeans.fit_kmeans(kmeans.compress(named))
+    widest = []
+    totals = growing_kmeans._running_totals
+    monkeypatch.setattr(growing_kmeans, "_running_totals", lambda rows, *rest: widest.append(rows.count()) or totals(rows, *rest))
+    growing_kmeans.fit_growing(values, runs)
+    assert max(widest) <= len(rows)
