@@ -7,7 +7,7 @@ import pytest
 from tests.golden import DAY1, DAY2, write_landing
 from yieldlens.jobs import detail, marts, runs
 from yieldlens.jobs.common import fresh_warehouse, landing
-from yieldlens.plans import daily
+from yieldlens.plans import daily, staging
 from yieldlens.sources.warehouse import TABLES
 
 
@@ -60,6 +60,15 @@ def test_backfill_equals_daily_runs_in_order(spark, landing_dir, grain):
         assert rows[0] == rows[1], name
 
 
+def test_points_that_land_after_the_staged_days_are_left_for_later(spark, landing_dir):
+    staged = staging.stage_days(landing(spark, landing_dir), [DAY1])
+    try:
+        landed = {r["landed"] for r in staged.cached[-1].select("landed").distinct().collect()}
+        assert landed and max(landed) <= DAY1
+    finally:
+        staged.release()
+
+
 def test_stop_after_scoring_leaves_no_second_scores(spark, landing_dir):
     land, wh = landing(spark, landing_dir), fresh_warehouse(spark)
     daily.load_and_score(land, wh, DAY1)
