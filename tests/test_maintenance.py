@@ -1,6 +1,7 @@
 """Changing stored rows, stopped replacements, incremental history, compaction and resumed backfills."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -189,3 +190,14 @@ def test_a_backfill_stopped_in_its_third_group_starts_again_there(spark, tmp_pat
     assert [o for _, o in outcomes] == ["already_applied"] * 4 + ["applied"] and groups[3] == (DAYS[4],)
     for table in [t for t in TABLES if t[0] == "dds"] + [("dds", "pool_daily_history")]:
         assert rows(stopped, *table) == rows(whole, *table), table
+
+
+def test_tables_are_merged_side_by_side(monkeypatch):
+    class TwoTables:
+        def exists(self, layer, name):
+            return (layer, name) in (("dds", "pools"), ("dds", "chains"))
+
+    both = threading.Barrier(2)
+    monkeypatch.setattr(maintenance, "_compact_table", lambda *table: both.wait(timeout=10))
+    maintenance.compact(TwoTables())
+    assert not both.broken

@@ -11,6 +11,7 @@ from yieldlens.functions.imputation import impute_yields
 from yieldlens.functions.numeric import to_apy, to_bigint
 from yieldlens.operators.dedup import first_per_key
 from yieldlens.operators.numeric_checks import history_point_is_valid
+from yieldlens.plans.concurrency import run_together
 from yieldlens.sources.landed import Landing, history_points
 from yieldlens.sources.warehouse import EXTRA_TABLES, PARTITIONED, TABLES, Warehouse
 
@@ -66,18 +67,20 @@ def compact(wh: Warehouse, file_bytes: int = FILE_BYTES) -> None:
 
     Only crowded partitions are written again, each table by ``Warehouse.replace``.
     """
-    for layer, name in [*TABLES, *EXTRA_TABLES]:
-        if not wh.exists(layer, name):
-            continue
-        sizes = wh.files(layer, name).groupBy("partition").agg(F.count("*").alias("n"), F.sum("length").alias("length"))
-        crowded = sizes.withColumn("needed", F.ceil(F.greatest("length", F.lit(1)) / file_bytes)).where("n > needed").collect()
-        if not crowded:
-            continue
-        if (layer, name) in PARTITIONED:
-            rows = wh.read(layer, name, [r["partition"] for r in crowded])
-            # Adaptive execution gives each day's rows to one task, or to more if they are many; months are always written so.
-            if PARTITIONED[layer, name] == "date_":
-                rows = rows.hint("rebalance", F.col("date_"))
-        else:
-            rows = wh.read(layer, name).coalesce(int(crowded[0]["needed"]))
-        wh.replace(layer, name, rows)
+    # A table that needs few files is written by few tasks, so tables are merged side by side.
+    run_together(*[(lambda table=table: _compact_table(wh, *table, file_bytes)) for table in [*TABLES, *EXTRA_TABLES] if wh.exists(*table)])
+
+
+def _compact_table(wh: Warehouse, layer: str, name: str, file_bytes: int) -> None:
+    sizes = wh.files(layer, name).groupBy("partition").agg(F.count("*").alias("n"), F.sum("length").alias("length"))
+    crowded = sizes.withColumn("needed", F.ceil(F.greatest("length", F.lit(1)) / file_bytes)).where("n > needed").collect()
+    if not crowded:
+        return
+    if (layer, name) in PARTITIONED:
+        rows = wh.read(layer, name, [r["partition"] for r in crowded])
+        # Adaptive execution gives each day's rows to one task, or to more if they are many; months are always written so.
+        if PARTITIONED[layer, name] == "date_":
+            rows = rows.hint("rebalance", F.col("date_"))
+    else:
+        rows = wh.read(layer, name).coalesce(int(crowded[0]["needed"]))
+    wh.replace(layer, name, rows)
