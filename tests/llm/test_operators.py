@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_near_duplicates
 from yieldlens.llm.chat_template import CONTROL, TemplateError, compile_template, escape, fold, format_conversations, parse, read_turns, Text, unescape
 from yieldlens.llm.decontaminate import benchmark_hits, words_hit
+from yieldlens.llm import jaccard_join
 from yieldlens.llm.jaccard_join import jaccard_components
 from yieldlens.llm.license_scan import align, scan_licenses
 from yieldlens.llm.mixing import mix_sources, source_targets
 from yieldlens.llm.pivot_index import near_vectors
 from yieldlens.llm.rule_ensemble import fit_rules, text_statistics
+from yieldlens.llm.storage import saved
 from yieldlens.llm.substring_dedup import dedup_passages
 from yieldlens.llm.toxicity import Decoder, fit_toxicity, letter_sequences, toxicity_score
 from yieldlens.llm.url_filter import Rule, count_terms, judge_url, url_host, url_path, SPAM
@@ -53,6 +55,29 @@ def test_jaccard_components_equal_brute_force(docs):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in jaccard_components(docs).collect()) == expected
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """The tables that the join saves on its way."""
+    found = []
+    monkeypatch.setattr(jaccard_join, "saved", lambda df: found.append(saved(df)) or found[-1])
+    return found
+
+
+def with_common_words(*rare: str) -> list[tuple[int, str]]:
+    """Texts that end with ``rare`` ones after 1800 words each that other, shorter texts hold too."""
+    parts = [[prose(100 * k + n, 450) for n in range(4)] for k, _ in enumerate(rare)]
+    rows = [(k, " ".join([*of, end])) for k, (of, end) in enumerate(zip(parts, rare))]
+    return rows + [(10 + k, part) for k, part in enumerate([part for of in parts for part in of] * 2)]
+
+
+def test_shingles_shared_by_texts_of_unlike_sizes_only_are_left_out(spark, steps):
+    rows = with_common_words(prose(900, 300)) + [(5, prose(900, 300))]
+    found = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 5: 5} | {k: 10 + k % 10 % 4 for k in range(10, 18)}
+    shared = [t for t in steps if t.columns == ["token", "set_key", "n", "pos"]]
+    assert len(shared) == 1 and shared[0].isEmpty()
+
+
 def test_one_document_stays_of_each_family_whatever_its_ids(spark):
     near = prose(24, 120).split()
     near[7] = "changed"

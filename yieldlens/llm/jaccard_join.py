@@ -2,9 +2,10 @@
 
 A set's shingles are ordered by how common they are, rarest first; two sets can only reach the
 similarity if they share a shingle of their prefixes.  Documents with the same prefix and size
-form one group, and each group's prefix is listed once.  Shingles that join no groups are filtered
-out; the rest are expanded to the groups' members, the distinct sets.  Size and position bounds and a
-small sketch of each set drop most pairs of members, the others are verified on the whole sets.
+form one group, and each group's prefix is listed once.  Shingles that join no groups of fitting
+sizes are filtered out; the rest are expanded to the groups' members, the distinct sets.  Size and
+position bounds and a sketch of each set drop most pairs of members, the others are verified on the
+whole texts.
 
 Large families of near copies are not turned into all their pairs.  First passes compare each
 set with a few others that share a prefix shingle with it; afterwards only pairs that lie in
@@ -35,7 +36,7 @@ STAR_ROUNDS = 2
 # Text hashed at a time; arrays over it take some hundred times as much memory.
 BLOCK_BYTES = 1 << 18
 
-# Bits of a set's sketch, and the parts of a large component that get its name apart from each other.
+# Fewest bits of a set's sketch, and the parts of a large component that get its name apart from each other.
 SKETCH = 512
 PARTS = 16
 
@@ -73,13 +74,13 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, groups, sizes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int32)
-            sketches = np.zeros((len(batch), SKETCH // 64), np.int64)
+            sketches = [np.empty(0, np.int64)] * len(batch)
             for row, shingles in shingle_sets(batch.column("text"), words):
                 keys[row], groups[row], sizes[row], sketches[row] = set_key(shingles), prefix(shingles)[2], len(shingles), sketch(shingles)
-            offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * (SKETCH // 64))
+            offsets = pa.array(np.cumsum([0, *map(len, sketches)]).astype(np.int32))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
                                               "n_shingles": sizes, "set_key": pa.array(keys, mask=sizes == 0), "group_key": groups,
-                                              "sketch": pa.ListArray.from_arrays(offsets, pa.array(sketches.ravel()))})
+                                              "sketch": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int64), *sketches])))})
 
     members = saved(rows.mapInArrow(describe, "doc_id long, text_hash long, n_shingles int, set_key long, group_key long, sketch array<long>"))
     sets = saved(members.where("set_key is not null").groupBy("set_key").agg(
@@ -107,13 +108,22 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             if out:
                 yield _prefix_rows(out)
 
+    def possible(a_n: Column, a_pos: Column, b_n: Column, b_pos: Column) -> Column:
+        """Whether sets of these sizes can be similar enough, their first common shingle being at these positions."""
+        most = F.least(a_n - a_pos, b_n - b_pos)
+        return ((a_n * den >= b_n * num) & (b_n * den >= a_n * num) & (most * (num + den) >= (a_n + b_n) * num))
+
     tokens = rows.select("text").mapInArrow(prefixes, "token long, part long, set_key long, n int, pos int")
-    # Tokens of one set only find no partner and go.  Frequent ones all stay, each set in a part of its own, so that their sets need not meet in one task.
-    together = Window.partitionBy("token", "part")
+    # A token stays with a set only if it has another of fitting size: a larger one, or a smaller one whose position allows a larger partner.
+    # Frequent ones all stay, each set in a part of its own, so that their sets need not meet in one task.
+    by_size = Window.partitionBy("token", "part").orderBy("n", "set_key")
+    n, pos, start = F.col("n"), F.col("pos"), F.lit(0)
+    smaller = F.last(F.when(possible(n, pos, n, start), n), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
     shared = saved(
-        tokens.withColumn("previous", F.lag("set_key").over(together.orderBy("set_key")))
-        .withColumn("low", F.min("set_key").over(together)).withColumn("high", F.max("set_key").over(together))
-        .where("(part != 0 or low != high) and (previous is null or previous != set_key)").select("token", "set_key", "n", "pos"))
+        tokens.withColumn("previous", F.lag("set_key").over(by_size)).where("previous is null or previous != set_key")
+        .withColumn("smaller", smaller).withColumn("larger", F.lead("n").over(by_size))
+        .where((F.col("part") != 0) | (F.col("smaller") * den >= n * num) | possible(n, pos, F.col("larger"), start))
+        .select("token", "set_key", "n", "pos"))
     # Most groups have one member, which stands for itself.  The others are expanded, and their members also meet at the group's own key.
     several = sets.groupBy("group_key").count().where("count > 1").select("group_key")
     several = saved(sets.join(several, "group_key").select("group_key", "set_key", "n_shingles"))
@@ -122,43 +132,34 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     shared = (listed.where("group_key is null").select("token", "set_key", "n", "pos").union(expanded.select("token", "set_key", "n", "pos"))
               .union(several.select(F.col("group_key").alias("token"), "set_key", F.col("n_shingles").alias("n"), F.lit(0).alias("pos"))))
 
-    def possible(a_n: Column, a_pos: Column, b_n: Column, b_pos: Column) -> Column:
-        """Whether sets of these sizes can be similar enough, their first common shingle being at these positions."""
-        most = F.least(a_n - a_pos, b_n - b_pos)
-        return ((a_n * den >= b_n * num) & (b_n * den >= a_n * num) & (most * (num + den) >= (a_n + b_n) * num))
-
     def alike(a_n: Column, a_sketch: Column, b_n: Column, b_sketch: Column) -> Column:
         """Whether the sketches allow the similarity: sets differ in at least as many members as their sketches in bits."""
+        for _ in range((-(-den // num) - 1).bit_length()):
+            a_sketch, b_sketch = _halved(a_sketch, b_sketch), _halved(b_sketch, a_sketch)
         apart = F.aggregate(F.zip_with(a_sketch, b_sketch, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
         return apart * (num + den) <= (a_n + b_n) * (den - num)
 
-    def beside(pairs: DataFrame) -> DataFrame:
-        """``pairs`` with the shingles of the two sets, as left and right."""
-        wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_key").join(sets, "set_key")
-        wanted = small_side(saved(wanted.select("one.*")))
-        texts = rows.join(wanted, rows.doc_id.eqNullSafe(wanted.doc_id) & (rows.text_hash == wanted.text_hash), "left_semi")
-
-        def describe_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = [s for _, s in shingle_sets(batch.column("text"), words)]
-                for k in range(0, len(found), 500):
-                    parts = [s.view(np.int64) for s in found[k:k + 500]]
-                    offsets = pa.array(np.concatenate(([0], np.cumsum([len(x) for x in parts]))).astype(np.int32))
-                    yield pa.RecordBatch.from_pydict({"set_key": [set_key(s) for s in found[k:k + 500]],
-                                                      "described": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts)))})
-
-        described = texts.select("text").mapInArrow(describe_texts, "set_key long, described array<long>")
-        return pairs.join(described.toDF("a", "left"), "a").join(described.toDF("b", "right"), "b")
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similar = np.zeros(len(batch), bool)
+            for (row, x), (_, y) in zip(shingle_sets(batch.column("left"), words), shingle_sets(batch.column("right"), words)):
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                similar[row] = both * (num + den) >= (len(x) + len(y)) * num
+            yield batch.select(["a", "b"]).filter(pa.array(similar))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Those of the ``pairs`` (a, b) whose whole sets are similar enough."""
-        both = F.size(F.array_intersect("left", "right"))
-        compared = beside(saved(pairs.distinct()))
-        return saved(compared.where(both * (num + den) >= (F.size("left") + F.size("right")) * num).select("a", "b").distinct())
+        x, y = (sets.select(F.col("set_key").alias(k), F.struct(F.lit(k).alias("side"), "one").alias(f"{k}_side")) for k in "ab")
+        sides = pairs.distinct().join(x, "a").join(y, "b").select("a", "b", F.explode(F.array("a_side", "b_side")).alias("of"))
+        wanted = small_side(saved(sides.select("a", "b", "of.side", "of.one.*")))
+        texts = rows.join(wanted, rows.doc_id.eqNullSafe(wanted.doc_id) & (rows.text_hash == wanted.text_hash))
+        # Repeated rows have the same text.
+        beside = texts.groupBy("a", "b").agg(*(F.max(F.when(F.col("side") == k, F.col("text"))).alias(c) for k, c in (("a", "left"), ("b", "right"))))
+        return saved(beside.mapInArrow(judge, "a long, b long"))
 
     def apart(placed: DataFrame, links: DataFrame) -> DataFrame:
         """``placed`` with each group's component by now, without tokens that lie inside one component."""
-        found = components(links).toDF("set_key", "found")
+        found = small_side(components(links).toDF("set_key", "found"))
         placed = placed.join(found, "set_key", "left").withColumn("component", F.coalesce("found", "set_key")).drop("found")
         spread = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         return saved(placed.join(spread.select("token"), "token"))
@@ -211,11 +212,23 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """``SKETCH`` bits as 64-bit numbers: whether each range of hashes holds an odd number of shingles."""
-    counts = np.bincount((shingles >> np.uint64(65 - SKETCH.bit_length())).astype(np.int64), minlength=SKETCH)
+    """Bits as 64-bit numbers: whether an odd number of shingles falls on each.
+
+    There are more bits than shingles, a power of two and at least ``SKETCH``; with fewer, the
+    sketches of large sets would hardly differ more than similar sets may.
+    """
+    bits = max(SKETCH, 1 << len(shingles).bit_length())
+    counts = np.bincount((shingles >> np.uint64(32) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits(counts & 1).view(np.int64)
 
 
+def _halved(sketch: Column, other: Column) -> Column:
+    """``sketch`` as it would be with half its bits if it has more than the ``other``."""
+    half = (F.size(sketch) / 2).cast("int")
+    halves = F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(sketch) > F.size(other), halves).otherwise(sketch)
+
+
 def set_key(shingles: np.ndarray) -> int:
     """A fingerprint of a whole set."""
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
