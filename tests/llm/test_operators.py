@@ -78,6 +78,12 @@ def test_shingles_shared_by_texts_of_unlike_sizes_only_are_left_out(spark, steps
     assert len(shared) == 1 and shared[0].isEmpty()
 
 
+def test_long_texts_with_a_common_passage_are_told_apart_by_their_sketches(spark, steps):
+    docs = spark.createDataFrame(with_common_words(*[prose(900, 300)] * 2), "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == [0, 1, *range(10, 18)]
+    assert all(t.isEmpty() for t in steps if {"a", "b"} <= set(t.columns))
+
+
 def test_one_document_stays_of_each_family_whatever_its_ids(spark):
     near = prose(24, 120).split()
     near[7] = "changed"
