@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from yieldlens.llm.license_scan import align, scan_licenses
 from yieldlens.llm.mixing import mix_sources, source_targets
 from yieldlens.llm.pivot_index import near_vectors
 from yieldlens.llm.rule_ensemble import fit_rules, text_statistics
-from yieldlens.llm.storage import saved
+from yieldlens.llm.storage import saved, small_batches
 from yieldlens.llm.substring_dedup import dedup_passages
 from yieldlens.llm.toxicity import Decoder, fit_toxicity, letter_sequences, toxicity_score
 from yieldlens.llm.url_filter import Rule, count_terms, judge_url, url_host, url_path, SPAM
@@ -84,6 +85,22 @@ def test_long_texts_with_a_common_passage_are_told_apart_by_their_sketches(spark
     assert all(t.isEmpty() for t in steps if {"a", "b"} <= set(t.columns))
 
 
+def test_near_duplicates_hand_texts_to_python_in_small_batches(spark, docs):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(limit)
+    jaccard_components(docs.limit(0))
+    long = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("word "), 100_000).alias("text"))
+    assert max(r.bytes for r in long.mapInArrow(sizes, "bytes long").collect()) < 4_000_000
+    spark.conf.set(limit, "8m")
+    small_batches(docs)
+    assert spark.conf.get(limit) == "8m"
+    spark.conf.unset(limit)
+
+
 def test_one_document_stays_of_each_family_whatever_its_ids(spark):
     near = prose(24, 120).split()
     near[7] = "changed"

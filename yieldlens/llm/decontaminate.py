@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.llm.hashing import byte_values, find_words, frequency_sketch, range_hashes, text_blocks, text_hash, window_ranges
-from yieldlens.llm.storage import saved
+from yieldlens.llm.storage import saved, small_batches
 
 # Words are runs of digits, letters and all characters beyond ASCII.
 _BYTES = np.arange(256)
@@ -35,7 +35,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_c
     have no words.  Items without an id mark words but are not named.  Repeated rows of either
     table change nothing but the number of rows returned.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), text_hash(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    rows = small_batches(docs).select(F.col(id_col).alias("doc_id"), text_hash(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     spread = docs.sparkSession.sparkContext.broadcast
     common = spread(frequency_sketch(rows.select("text"), lambda batch: (h for _, _, _, _, _, h in _word_blocks(batch))))
 

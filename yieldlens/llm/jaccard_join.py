@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from yieldlens.llm.components import components
 from yieldlens.llm.hashing import (byte_values, find_words, frequency_sketch, mix, range_hashes, text_blocks,
                                    text_hash, window_ranges)
-from yieldlens.llm.storage import saved, small_side
+from yieldlens.llm.storage import saved, small_batches, small_side
 
 # Words are separated by white space only: space, tab, line feed, vertical tab, form feed, return.
 WORD_BYTES = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -33,9 +33,6 @@ WORD_BYTES = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LEADERS = 8
 STAR_ROUNDS = 2
 
-# Text hashed at a time; arrays over it take some hundred times as much memory.
-BLOCK_BYTES = 1 << 18
-
 # Fewest bits of a set's sketch, and the parts of a large component that get its name apart from each other.
 SKETCH = 512
 PARTS = 16
@@ -60,7 +57,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``text_hash`` (see ``hashing.text_hash``) tells rows apart that share an id.
     """
     num, den = similarity
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), text_hash(text_col).alias("text_hash"))
+    rows = small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), text_hash(text_col).alias("text_hash"))
     common = frequency_sketch(rows.select("text"), lambda batch: (s for _, s in shingle_sets(batch.column("text"), words)))
     common = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -201,7 +198,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct shingle hashes) of each text that has words."""
     values = byte_values(5, lower=True)
-    for row, data, offsets in text_blocks(column, BLOCK_BYTES):
+    for row, data, offsets in text_blocks(column):
         starts, ends, text_words = find_words(data, offsets, WORD_BYTES)
         hashes = range_hashes(values[data], starts, ends)
         starts, ends, first = window_ranges(text_words, words)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.llm.hashing import byte_values, range_hashes, text_blocks, text_hash
+from yieldlens.llm.storage import small_batches
 
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 GEAR = (byte_values(1) >> np.uint64(32)).astype(np.uint32)
@@ -36,7 +37,7 @@ def dedup_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     are character ranges of the old text.  All columns of ``docs`` are kept; added ones replace
     columns of the same name.
     """
-    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), text_hash(text_col).alias("hash"))
+    keyed = small_batches(docs).select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), text_hash(text_col).alias("hash"))
 
     chunks = keyed.select("id", "hash", "text").mapInArrow(
         _chunk_rows, f"id {docs.schema[id_col].dataType.simpleString()}, hash long, chunk long, start int, end int")

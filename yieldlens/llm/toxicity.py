@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.llm.hashing import frequency_sketch, text_blocks
+from yieldlens.llm.storage import small_batches
 
 # What may be written for a letter.
 STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -205,7 +206,7 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, most_stems: int = 50_000,
     weighed.  Without toxic or without clean examples all texts get the same score, at
     most 0.5, as nothing tells them apart.
     """
-    decoder = Decoder(letter_sequences(docs, text_col))
+    decoder = Decoder(letter_sequences(small_batches(docs), text_col))
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("label is not null")
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
